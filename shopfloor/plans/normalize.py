@@ -18,9 +18,14 @@ from shopfloor.sources.feeds import (CUSTOMER_FEED, ORDER_FEED, ORDERLINE_FEED,
                                      read_feed)
 
 
-def parse_customers(feed: DataFrame) -> DataFrame:
+def _source(feed: DataFrame, keep: bool) -> list:
+    """The feed's own text columns, prefixed ``src_``, when a check needs them."""
+    return [F.col(c).alias(f"src_{c}") for c in feed.columns] if keep else []
+
+
+def parse_customers(feed: DataFrame, keep_source: bool = False) -> DataFrame:
     """customers.csv records as Customer rows: trimmed text, parsed id, zip and birthdate."""
-    return feed.select(
+    return feed.select(*_source(feed, keep_source),
         parse_id("id").alias("id"),
         clean_text("fn").alias("firstName"),
         clean_text("ln").alias("lastName"),
@@ -33,9 +38,9 @@ def parse_customers(feed: DataFrame) -> DataFrame:
     )
 
 
-def parse_products(feed: DataFrame) -> DataFrame:
+def parse_products(feed: DataFrame, keep_source: bool = False) -> DataFrame:
     """products.csv records as Product rows: money text to decimal, stock to int."""
-    return feed.select(
+    return feed.select(*_source(feed, keep_source),
         parse_id("id").alias("id"),
         clean_text("name").alias("name"),
         parse_money("price").alias("currentPrice"),
@@ -43,14 +48,14 @@ def parse_products(feed: DataFrame) -> DataFrame:
     )
 
 
-def parse_orders(feed: DataFrame) -> DataFrame:
+def parse_orders(feed: DataFrame, keep_source: bool = False) -> DataFrame:
     """orders.csv records as Order rows.
 
     A cancelled order gets no ship date, so it looks unshipped: the pending
     manifest lists it and revenue reports count it.  That is the warehouse's
     long-standing behaviour and reports depend on it.
     """
-    return feed.select(
+    return feed.select(*_source(feed, keep_source),
         parse_id("oid").alias("id"),
         parse_date("ordered", ORDER_DATE_LAYOUTS).alias("datePlaced"),
         F.when(~is_cancelled("shipped"), parse_date("shipped", ORDER_DATE_LAYOUTS))

@@ -80,3 +80,10 @@ def file_signature(spark: SparkSession, path: str) -> str:
         st = it.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return "|".join(sorted(parts))
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process created in the same run (never an input path)."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
