@@ -37,7 +37,7 @@ def bucket_width(df: DataFrame, seq: str = "seq", rows_per_bucket: int = BUCKET_
 
 
 def _bucket(seq: str, width: int) -> Column:
-    return F.floor(F.col(seq) / F.lit(width)).cast("bigint")
+    return F.expr(f"`{seq}` div {int(width)}").cast("bigint")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], seq: str, cols: list[str]) -> DataFrame:
@@ -56,14 +56,14 @@ def previous_value(df: DataFrame, keys: list[str], seq: str, value: str, out: st
     """Add ``out``: per key, ``value`` of the row just before in ``seq`` order (NULL for the first)."""
     b = df.withColumn("_b", _bucket(seq, width))
     inside = Window.partitionBy(*keys, "_b").orderBy(seq)
-    b = (b.withColumn("_prev", F.lag(value).over(inside))
+    b = (b.withColumn("_lag_in", F.lag(value).over(inside))
          .withColumn("_first", F.row_number().over(inside) == 1))
     last = (b.groupBy(*keys, "_b")
             .agg(F.max(F.struct(F.col(seq), F.col(value).alias("v")))["v"].alias("_last")))
     carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_b")))
     return (b.join(carry.select(*keys, "_b", "_carry"), [*keys, "_b"], "left")
-            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-            .drop("_b", "_prev", "_first", "_carry"))
+            .withColumn(out, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag_in")))
+            .drop("_b", "_lag_in", "_first", "_carry"))
 
 
 def later_minimum(df: DataFrame, keys: list[str], seq: str, value: str, out: str,

@@ -138,6 +138,11 @@ def published(wh: Warehouse, name: str) -> DataFrame:
 
 def run_quarantine_load(spark: SparkSession, source_dir: str, wh: Warehouse) -> int:
     """Load the raw feeds into ``wh`` and publish all six tables in one manifest."""
+    return wh.commit(stage_quarantine_load(spark, source_dir, wh), {"source": source_dir})
+
+
+def stage_quarantine_load(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str, str]:
+    """Write the six tables and their set-aside rows as unpublished versions; returns their paths."""
     customer_feed = read_feed(spark, source_dir, CUSTOMER_FEED)
     staged: dict[str, str] = {}
 
@@ -164,7 +169,7 @@ def run_quarantine_load(spark: SparkSession, source_dir: str, wh: Warehouse) ->
 
     staged["PriceHistory"] = wh.stage("PriceHistory",
                                       spark.createDataFrame([], PRICE_HISTORY.schema))
-    return wh.commit(staged, {"source": source_dir})
+    return staged
 
 
 def quarantined(wh: Warehouse, name: str) -> DataFrame:
