@@ -18,6 +18,7 @@ from shopfloor.functions.formatting import buyer_label, full_name
 from shopfloor.model import MV_PRODUCT_BUYERS
 from shopfloor.operators.nesting import ordered_string_agg
 from shopfloor.plans.load import published_load, working_copy
+from shopfloor.plans.sql import over_published
 from shopfloor.plans.tables import Tables, tables_of
 from shopfloor.sources.store import Warehouse
 
@@ -90,3 +91,21 @@ def product_buyers_flat(spark: SparkSession, source_dir: str) -> DataFrame:
 def mv_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write a new mv_ProductBuyers snapshot; readers keep the old one until it is complete."""
     return build_mv(working_copy(spark, source_dir, "mv-build"))
+
+
+# -- the same results in SQL (DuckDB, over the raw feeds) -------------------
+
+PRODUCT_BUYERS_VIEW_SQL = over_published("""
+select p.id as productID, p.name as productName, coalesce(b.customers, '') as customers
+from prod_pub p left join (
+  select product_id, string_agg(label, ', ' order by customer_id) as customers
+  from (select distinct ol.product_id, c.id as customer_id,
+               cast(c.id as varchar) || ' ' || c.firstName || ' ' || c.lastName as label
+        from ol_pub ol join ord_pub o on ol.order_id = o.id join cust_pub c on o.customer_id = c.id)
+  group by product_id) b on b.product_id = p.id""")
+
+PRODUCT_BUYERS_FLAT_SQL = over_published("""
+select ol.product_id, c.id as customer_id, c.firstName || ' ' || c.lastName as customer_name,
+       count(*)::bigint as orders
+from ol_pub ol join ord_pub o on ol.order_id = o.id join cust_pub c on o.customer_id = c.id
+group by all""")

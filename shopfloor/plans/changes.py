@@ -26,6 +26,7 @@ from shopfloor.operators.sequence import bucket_width, drop_copies, later_minimu
 from shopfloor.plans.buyers import MV, buyers_strings, buyers_view, store_mv
 from shopfloor.plans.load import published_load, working_copy
 from shopfloor.plans.reports import REPORT_KEYS, report_docs
+from shopfloor.plans.sql import over_published
 from shopfloor.plans.tables import Tables, tables_of
 from shopfloor.sources.feeds import ORDERLINE_CHANGES, read_feed
 from shopfloor.sources.store import Warehouse
@@ -239,3 +240,40 @@ def report_delta_after_changes(spark: SparkSession, source_dir: str) -> DataFram
     """Report documents that the change batch alters, with their new content."""
     t = tables_of(published_load(spark, source_dir))
     return report_delta(t, valid_changes(_changes(spark, source_dir), t))
+
+
+# -- the same results in SQL (DuckDB, over the raw feeds) -------------------
+
+_CHANGES = """
+, ch as (select distinct on (seq) * from orderline_changes order by seq),
+chc as (
+  select seq, ts, lower(trim(op, ' ')) as op, order_id, product_id, quantity, received_at,
+    case when op is null or lower(trim(op, ' ')) not in ('insert', 'delete') then 'bad_op'
+      when order_id is null or product_id is null then 'null_key'
+      when lower(trim(op, ' ')) = 'insert' and (quantity is null or quantity < 1) then 'bad_quantity'
+      when lower(trim(op, ' ')) = 'insert'
+        and not exists (select 1 from ord_pub o where o.id = ch.order_id) then 'unknown_order'
+      when lower(trim(op, ' ')) = 'insert'
+        and not exists (select 1 from prod_pub p where p.id = ch.product_id) then 'unknown_product'
+    end as reason
+  from ch),
+dec as (
+  select * from (select *, row_number() over (partition by order_id, product_id order by seq desc)
+                 as rn from chc where reason is null) where rn = 1)"""
+
+COMPACT_ORDERLINE_CHANGES_SQL = over_published(_CHANGES + """
+select order_id, product_id, op, case when op = 'insert' then quantity end as quantity, seq, ts
+from dec""")
+
+APPLY_ORDERLINE_CHANGES_SQL = over_published(_CHANGES + """
+select order_id, product_id, quantity from ol_pub l
+where not exists (select 1 from dec where dec.order_id = l.order_id and dec.product_id = l.product_id)
+union all select order_id, product_id, quantity from dec where op = 'insert'""")
+
+CHANGE_FEED_VALIDATION_SQL = over_published(_CHANGES + """
+select seq, reason from (
+  select seq, coalesce(reason, case when order_id is not null and product_id is not null
+    and received_at > (select min(b.received_at) from chc b where b.order_id = chc.order_id
+                       and b.product_id = chc.product_id and b.seq > chc.seq)
+    then 'late' end) as reason
+  from chc) where reason is not null""")

@@ -22,6 +22,7 @@ from shopfloor.functions.parsing import is_blank, is_cancelled, is_zero_date
 from shopfloor.model import CITY, CUSTOMER, LOAD_REQUIRED, ORDER, PRICE_HISTORY, PRODUCT, TABLES
 from shopfloor.operators.integrity import count_rules, duplicate_keys, orphan_keys
 from shopfloor.operators.joins import flag_matches
+from shopfloor.plans import sql as _sql
 from shopfloor.plans.load import fresh_warehouse
 from shopfloor.sources.store import Warehouse
 from shopfloor.plans.normalize import (city_rows, count_units, parse_customers,
@@ -200,3 +201,63 @@ def coerce_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
                        truncated_text("name", 128).alias("name"),
                        leading_money("price").alias("currentPrice"),
                        leading_int32("qoh").alias("availableQuantity"))
+
+
+# -- the same results in SQL (DuckDB, over the raw feeds) -------------------
+
+_PARSED = f"""with pc as ({_sql.PARSED_CUSTOMERS}), pp as ({_sql.PARSED_PRODUCTS}),
+po as ({_sql.PARSED_ORDERS}), units as ({_sql.PARSED_UNITS}), city_rows as ({_sql.CITY_ROWS}),
+ol as ({_sql.LOAD_ORDERLINE})"""
+
+CHECK_PRIMARY_KEY_SQL = _PARSED + """
+select 'City' as table_name, cast(zip as varchar) as key_value, count(*)::bigint as rows
+  from city_rows group by zip having count(*) > 1
+union all select 'Customer', cast(id as varchar), count(*) from pc where id is not null
+  group by id having count(*) > 1
+union all select 'Product', cast(id as varchar), count(*) from pp where id is not null
+  group by id having count(*) > 1
+union all select 'Order', cast(id as varchar), count(*) from po where id is not null
+  group by id having count(*) > 1"""
+
+CHECK_FOREIGN_KEY_SQL = _PARSED + """
+select 'Customer.zip->City.zip' as relation, cast(zip as varchar) as missing_key,
+       count(*)::bigint as child_rows
+  from pc where zip is not null and zip not in (select zip from city_rows) group by zip
+union all select 'Order.customer_id->Customer.id', cast(customer_id as varchar), count(*) from po
+  where customer_id is not null
+    and customer_id not in (select id from pc where id is not null) group by customer_id
+union all select 'Orderline.order_id->Order.id', cast(order_id as varchar), count(*) from ol
+  where order_id not in (select id from po where id is not null) group by order_id
+union all select 'Orderline.product_id->Product.id', cast(product_id as varchar), count(*) from ol
+  where product_id not in (select id from pp where id is not null) group by product_id"""
+
+ZIP_SPELLING_CONFLICTS_SQL = _PARSED + """
+select zip, count(*)::bigint as spellings,
+  string_agg(coalesce(city, '') || ', ' || coalesce(state, ''), ' | '
+             order by coalesce(city, '') || ', ' || coalesce(state, '')) as variants
+from city_rows group by zip having count(*) > 1"""
+
+ETL_END_TO_END_SQL = _PARSED + """
+select table_name, rule, sum(n)::bigint as rows from (
+  select 'City' as table_name, 'duplicate_key' as rule, n from
+    (select count(*) as n from city_rows group by zip having count(*) > 1)
+  union all select 'Customer', 'duplicate_key', n from
+    (select count(*) as n from pc where id is not null group by id having count(*) > 1)
+  union all select 'Product', 'duplicate_key', n from
+    (select count(*) as n from pp where id is not null group by id having count(*) > 1)
+  union all select 'Order', 'duplicate_key', n from
+    (select count(*) as n from po where id is not null group by id having count(*) > 1)
+  union all select 'Customer', 'null_value', 1 from pc where id is null or firstName is null
+    or lastName is null or email is null or address1 is null or zip is null
+  union all select 'Product', 'null_value', 1 from pp where id is null or name is null
+    or currentPrice is null or availableQuantity is null
+  union all select 'Order', 'null_value', 1 from po where id is null or datePlaced is null
+    or customer_id is null
+  union all select 'Customer', 'orphan', 1 from pc where zip is not null
+    and zip not in (select zip from city_rows)
+  union all select 'Order', 'orphan', 1 from po where customer_id is not null
+    and customer_id not in (select id from pc where id is not null)
+  union all select 'Orderline', 'orphan', 1 from ol
+    where order_id not in (select id from po where id is not null)
+       or product_id not in (select id from pp where id is not null))
+group by table_name, rule having sum(n) > 0"""

@@ -30,6 +30,7 @@ from shopfloor.functions.parsing import clean_text, parse_id, parse_zip
 from shopfloor.model import TABLES
 from shopfloor.operators.components import connected_components
 from shopfloor.plans.load import published_load, working_copy
+from shopfloor.plans.sql import id_of, over_published, zip_of
 from shopfloor.plans.tables import Tables, read_table, tables_of
 from shopfloor.sources.feeds import KEY_REQUESTS, read_feed
 from shopfloor.sources.store import Warehouse
@@ -341,3 +342,28 @@ def apply_key_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = parsed_requests(reqs)
     out = parsed.join(_outcomes(replayed).drop("entity"), "request_id", "left")
     return out.select("request_id", "action", F.coalesce("outcome", F.lit("missing")).alias("outcome"))
+
+
+# -- the same results in SQL (DuckDB, over the raw feeds) -------------------
+
+DELETE_RESTRICT_SQL = over_published(f"""
+, req as (
+  select request_id, lower(trim(entity, ' ')) as entity,
+    case when lower(trim(entity, ' ')) = 'city' then cast({zip_of('old_key')} as bigint)
+         else {id_of('old_key')} end as k
+  from key_requests where lower(trim(action, ' ')) = 'delete'
+    and lower(trim(entity, ' ')) in ('city', 'customer', 'product')),
+judged as (
+  select req.*,
+    case entity when 'city' then exists (select 1 from city_pub where zip = k)
+                when 'customer' then exists (select 1 from cust_pub where id = k)
+                else exists (select 1 from prod_pub where id = k) end as present,
+    case entity when 'city' then (select count(*) from cust_pub where zip = k)
+                when 'customer' then (select count(*) from ord_pub where customer_id = k)
+                else (select count(*) from ol_pub where product_id = k) end as refs
+  from req)
+select request_id, entity, cast(k as varchar) as key_value,
+  case when k is null or not present then 'missing' when refs > 0 then 'refused' else 'allowed' end
+    as outcome,
+  (case when k is not null and present and refs > 0 then refs else 0 end)::bigint as "references"
+from judged""")

@@ -28,6 +28,7 @@ from shopfloor.model import (CITY, CUSTOMER, LOAD_REQUIRED, ORDER, ORDERLINE, PR
 from shopfloor.operators.joins import attach_counts, flag_matches
 from shopfloor.plans.normalize import (city_rows, parse_customers, parse_orderline_units,
                                        parse_orders, parse_products)
+from shopfloor.plans.sql import over_published
 from shopfloor.session import warehouse_base
 from shopfloor.sources import fs
 from shopfloor.sources.feeds import (CUSTOMER_FEED, ORDER_FEED, ORDERLINE_FEED, PRODUCT_FEED,
@@ -250,3 +251,30 @@ def etl_quarantine_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row the quarantining load sets aside, with its first reason."""
     return quarantine_rows_of(published_load(spark, source_dir))
+
+
+# -- the same results in SQL (DuckDB, over the raw feeds) -------------------
+
+ETL_QUARANTINE_LOAD_SQL = over_published("""
+select table_name, sum(p)::bigint as published, sum(q)::bigint as quarantined from (
+  select 'City' as table_name, count(*) filter (where reason is null) as p,
+         count(*) filter (where reason is not null) as q from city_cls
+  union all select 'Customer', count(*) filter (where reason is null),
+         count(*) filter (where reason is not null) from cust_cls
+  union all select 'Product', count(*) filter (where reason is null),
+         count(*) filter (where reason is not null) from prod_cls
+  union all select 'Order', count(*) filter (where reason is null),
+         count(*) filter (where reason is not null) from ord_cls
+  union all select 'Orderline', count(*) filter (where reason is null),
+         coalesce(sum(feed_rows) filter (where reason is not null), 0) from ol_cls
+  union all select 'PriceHistory', 0, 0)
+group by table_name""")
+
+QUARANTINE_ROWS_SQL = over_published("""
+select 'City' as table_name, cast(zip as varchar) as key_value, reason, feed_rows::bigint as rows
+  from city_cls where reason is not null
+union all select 'Customer', cast(id as varchar), reason, feed_rows from cust_cls where reason is not null
+union all select 'Product', cast(id as varchar), reason, feed_rows from prod_cls where reason is not null
+union all select 'Order', cast(id as varchar), reason, feed_rows from ord_cls where reason is not null
+union all select 'Orderline', cast(order_id as varchar) || ',' || cast(product_id as varchar), reason,
+  feed_rows from ol_cls where reason is not null""")

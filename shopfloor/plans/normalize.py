@@ -14,6 +14,7 @@ from shopfloor.functions.parsing import (BIRTHDATE_LAYOUTS, ORDER_DATE_LAYOUTS,
                                          clean_text, is_cancelled, parse_date, parse_id,
                                          parse_int32, parse_money, parse_zip)
 from shopfloor.model import CITY, CUSTOMER, ORDER, PRODUCT
+from shopfloor.plans import sql as _sql
 from shopfloor.sources.feeds import (CUSTOMER_FEED, ORDER_FEED, ORDERLINE_FEED, PRODUCT_FEED,
                                      read_feed)
 
@@ -120,3 +121,12 @@ def load_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_orderline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orderline rows with a quantity per (order, product) from the unit feed."""
     return count_units(parse_orderline_units(read_feed(spark, source_dir, ORDERLINE_FEED)))
+
+
+# -- the same queries in SQL (DuckDB, over the raw feeds) ------------------
+
+LOAD_CITY_SQL = f"select zip, city, state from ({_sql.CITY_ROWS})"
+LOAD_CUSTOMER_SQL = _sql.PARSED_CUSTOMERS
+LOAD_PRODUCT_SQL = _sql.PARSED_PRODUCTS
+LOAD_ORDER_SQL = _sql.PARSED_ORDERS
+LOAD_ORDERLINE_SQL = f"with units as ({_sql.PARSED_UNITS}) {_sql.LOAD_ORDERLINE}"
