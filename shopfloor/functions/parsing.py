@@ -86,17 +86,20 @@ ORDER_DATE_LAYOUTS = ("y-M-d H:m:s", "y-M-d", "M/d/y H:m:s", "M/d/y")
 
 def _parse_layout(t: Column, layout: str) -> Column:
     pattern, roles = LAYOUTS[layout]
-    part = {role: F.regexp_extract(t, pattern, i + 1) for i, role in enumerate(roles)}
+    # Once the layout matches, its digit groups are the pieces between separators.
+    pieces = F.split(t, r"[-/ :]")
+    part = {role: F.get(pieces, i) for i, role in enumerate(roles)}
     year = part["y"].cast("int")
     year = F.when(F.length(part["y"]) == 2,
                   F.when(year < 70, year + 2000).otherwise(year + 1900)).otherwise(year)
     canonical = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"),
                             F.lpad(part["M"], 2, "0"), F.lpad(part["d"], 2, "0"))
-    ok = t.rlike(pattern) & (year >= 1)
+    ok = year >= 1
     if "H" in part:
         ok = ok & (part["H"].cast("int") <= 23) & (part["m"].cast("int") <= 59) & \
             (part["s"].cast("int") <= 59)
-    return F.when(ok, F.try_to_date(canonical, "yyyy-MM-dd"))
+    # The pattern test comes first so the other work runs only for matching text.
+    return F.when(t.rlike(pattern), F.when(ok, F.try_to_date(canonical, "yyyy-MM-dd")))
 
 
 def parse_date(c: Column | str, layouts: tuple[str, ...]) -> Column:

@@ -71,7 +71,8 @@ def classify_cities(customer_feed: DataFrame) -> DataFrame:
         key_text("zip").alias("_key_value"))
 
 
-def classify_records(parsed: DataFrame, spec_name: str, parent: tuple | None = None) -> DataFrame:
+def classify_records(parsed: DataFrame, spec_name: str, parent: tuple | None = None,
+                     held: list | None = None) -> DataFrame:
     """Distinct parsed rows of Customer, Product or Order with ``_reason`` and ``_rows``.
 
     Exact repeats count once (``_rows`` says how many feed rows they stood
@@ -79,10 +80,14 @@ def classify_records(parsed: DataFrame, spec_name: str, parent: tuple | None = N
     ``conflicting_key`` (the id has several distinct rows; all of them go),
     ``missing_value`` (a required column is NULL), ``missing_parent`` (the
     referenced parent is absent or set aside).  ``parent`` is
-    ``(column, published parent frame, parent key, bounded)``.
+    ``(column, published parent frame, parent key, bounded)``.  Persisted
+    intermediate frames are appended to ``held`` for the caller to release.
     """
     spec = TABLES[spec_name]
-    distinct = parsed.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    # Distinct rows feed both sides of the key count; keep them rather than parse twice.
+    distinct = parsed.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_rows")).persist()
+    if held is not None:
+        held.append(distinct)
     distinct = attach_counts(distinct, "id", "_versions")
     rules = [((F.col("id").isNull()) | (F.col("id") == 0), "bad_key"),
              (F.col("_versions") > 1, "conflicting_key"),
@@ -150,23 +155,26 @@ def stage_quarantine_load(spark: SparkSession, source_dir: str, wh: Warehouse) -
     staged.update(_stage_split(wh, "City", classify_cities(customer_feed), ["zip"]))
     cities = spark.read.parquet(staged["City"])
 
+    held: list[DataFrame] = []
     customers = classify_records(parse_customers(customer_feed), "Customer",
-                                 ("zip", cities, "zip", True))
+                                 ("zip", cities, "zip", True), held)
     staged.update(_stage_split(wh, "Customer", customers, ["id"]))
 
     products = classify_records(parse_products(read_feed(spark, source_dir, PRODUCT_FEED)),
-                                "Product")
+                                "Product", held=held)
     staged.update(_stage_split(wh, "Product", products, ["id"]))
 
     orders = classify_records(parse_orders(read_feed(spark, source_dir, ORDER_FEED)), "Order",
                               ("customer_id", spark.read.parquet(staged["Customer"]), "id",
-                               False))
+                               False), held)
     staged.update(_stage_split(wh, "Order", orders, ["id"]))
 
     lines = classify_orderlines(
         parse_orderline_units(read_feed(spark, source_dir, ORDERLINE_FEED)),
         spark.read.parquet(staged["Order"]), spark.read.parquet(staged["Product"]))
     staged.update(_stage_split(wh, "Orderline", lines, ["order_id", "product_id"]))
+    for frame in held:
+        frame.unpersist()
 
     staged["PriceHistory"] = wh.stage("PriceHistory",
                                       spark.createDataFrame([], PRICE_HISTORY.schema))

@@ -18,7 +18,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
-WAREHOUSE_CONF = "shopfloor.warehouse.dir"
+WAREHOUSE_CONF = "spark.shopfloor.warehouse.dir"
 
 
 def build_session(master: str | None = None, app: str = "shopfloor",

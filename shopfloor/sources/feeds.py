@@ -46,13 +46,26 @@ def feed_path(source_dir: str, name: str) -> str:
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """One feed table, with its declared columns in their declared order."""
-    df = spark.read.parquet(feed_path(source_dir, name))
+    df = spread(spark.read.parquet(feed_path(source_dir, name)))
     schema = T._parse_datatype_string(SCHEMAS[name]) if name in SCHEMAS else None
     if schema is None:
         return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a feed that arrives in fewer splits than there are cores.
+
+    Parsing dirty text is CPU work; a feed stored as one small file would be
+    parsed by one task.  Large feeds already split into many tasks and are left
+    as they are, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_feed(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed read as a stream of the Parquet files that arrive for it.
