@@ -99,3 +99,23 @@ def sequence_ids(df: DataFrame, seq: str, out: str, start: Column | int, width:
     return (numbered.join(offsets.select("_b", "_off"), "_b")
             .withColumn(out, (start_col + F.col("_off") + F.col("_rn")).cast("bigint"))
             .drop("_b", "_rn", "_off"))
+
+
+def running_sum_and_max(df: DataFrame, pos: str, add: str, peak: str, width: int,
+                        sum_out: str, max_out: str) -> DataFrame:
+    """Add running ``sum(add)`` and ``max(peak)`` over rows up to each one in ``pos`` order.
+
+    Like ``sequence_ids``: per-bucket totals (one row per bucket) give each
+    bucket's starting sum and max, and a window inside each bucket does the rest.
+    """
+    b = df.withColumn("_b", _bucket(pos, width))
+    inside = Window.partitionBy("_b").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
+    b = b.withColumn("_s", F.sum(add).over(inside)).withColumn("_m", F.max(peak).over(inside))
+    per_bucket = b.groupBy("_b").agg(F.sum(add).alias("_bs"), F.max(peak).alias("_bm"))
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("_b", F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_so"),
+                                F.max("_bm").over(before).alias("_mo"))
+    return (b.join(offsets, "_b")
+            .withColumn(sum_out, F.col("_s") + F.col("_so"))
+            .withColumn(max_out, F.greatest("_m", "_mo"))
+            .drop("_b", "_s", "_m", "_so", "_mo"))

@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.formatting import key_text
-from shopfloor.model import (CITY, CUSTOMER, LOAD_REQUIRED, ORDER, ORDERLINE, PRICE_HISTORY,
-                             PRODUCT, TABLES)
+from shopfloor.model import CITY, LOAD_REQUIRED, PRICE_HISTORY, TABLES
 from shopfloor.operators.joins import attach_counts, flag_matches
 from shopfloor.plans.normalize import (city_rows, parse_customers, parse_orderline_units,
                                        parse_orders, parse_products)
