@@ -50,14 +50,17 @@ class Warehouse:
     def has(self, table: str) -> bool:
         return table in self.manifest()["tables"]
 
-    def path(self, table: str) -> str:
+    def paths(self, table: str) -> list[str]:
+        """The folders holding ``table``: one version folder, or one folder per bucket."""
         tables = self.manifest()["tables"]
         if table not in tables:
             raise KeyError(f"{table} is not published in {self.root}")
-        return tables[table]
+        value = tables[table]
+        return list(value) if isinstance(value, list) else [value]
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        # Folders are read as they are; no partition columns are inferred from their names.
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(*self.paths(table))
 
     def meta(self) -> dict:
         return dict(self.manifest().get("meta", {}))
@@ -87,7 +90,20 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def commit(self, staged: dict[str, str], meta: dict | None = None) -> int:
+    def stage_buckets(self, table: str, df: DataFrame, bucket: str,
+                      sort_within: list[str] | None = None) -> dict[int, str]:
+        """Write ``df`` split by its integer column ``bucket``; returns {bucket: folder}.
+
+        The bucket column itself lives only in the folder names.
+        """
+        path = self.stage(table, df, sort_within=sort_within, partition_by=[bucket])
+        out = {}
+        for name in fs.list_names(self.spark, path):
+            if name.startswith(bucket + "="):
+                out[int(name.split("=", 1)[1])] = f"{path}/{name}"
+        return out
+
+    def commit(self, staged: dict[str, str | list[str]], meta: dict | None = None) -> int:
         """Publish staged versions together; returns the new manifest number."""
         while True:
             current = self.manifest()
