@@ -105,7 +105,7 @@ def lenient_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
             "Orderline": lines}
 
 
-def etl_lenient_reference_replica(spark: SparkSession, source_dir: str) -> DataFrame:
+def lenient_server_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load with the server's lenient coercions; rows, generated ids and refused keys per table."""
     wh = fresh_warehouse(spark, "lenient-load")
     specs = {"City": CITY, "Customer": CUSTOMER, "Product": PRODUCT, "Order": ORDER,

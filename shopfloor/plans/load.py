@@ -28,7 +28,7 @@ from shopfloor.operators.joins import attach_counts, flag_matches
 from shopfloor.plans.normalize import (city_rows, parse_customers, parse_orderline_units,
                                        parse_orders, parse_products)
 from shopfloor.plans.sql import over_published
-from shopfloor.session import warehouse_base
+from shopfloor.session import describe, warehouse_base
 from shopfloor.sources import fs
 from shopfloor.sources.feeds import (CUSTOMER_FEED, ORDER_FEED, ORDERLINE_FEED, PRODUCT_FEED,
                                      RAW_FEEDS, feed_path, read_feed)
@@ -151,29 +151,35 @@ def stage_quarantine_load(spark: SparkSession, source_dir: str, wh: Warehouse) -
     customer_feed = read_feed(spark, source_dir, CUSTOMER_FEED)
     staged: dict[str, str] = {}
 
+    describe(spark, "load: City")
     staged.update(_stage_split(wh, "City", classify_cities(customer_feed), ["zip"]))
     cities = spark.read.parquet(staged["City"])
 
     held: list[DataFrame] = []
     customers = classify_records(parse_customers(customer_feed), "Customer",
                                  ("zip", cities, "zip", True), held)
+    describe(spark, "load: Customer")
     staged.update(_stage_split(wh, "Customer", customers, ["id"]))
 
     products = classify_records(parse_products(read_feed(spark, source_dir, PRODUCT_FEED)),
                                 "Product", held=held)
+    describe(spark, "load: Product")
     staged.update(_stage_split(wh, "Product", products, ["id"]))
 
     orders = classify_records(parse_orders(read_feed(spark, source_dir, ORDER_FEED)), "Order",
                               ("customer_id", spark.read.parquet(staged["Customer"]), "id",
                                False), held)
+    describe(spark, "load: Order")
     staged.update(_stage_split(wh, "Order", orders, ["id"]))
 
     lines = classify_orderlines(
         parse_orderline_units(read_feed(spark, source_dir, ORDERLINE_FEED)),
         spark.read.parquet(staged["Order"]), spark.read.parquet(staged["Product"]))
+    describe(spark, "load: Orderline")
     staged.update(_stage_split(wh, "Orderline", lines, ["order_id", "product_id"]))
     for frame in held:
         frame.unpersist()
+    describe(spark, None)
 
     staged["PriceHistory"] = wh.stage("PriceHistory",
                                       spark.createDataFrame([], PRICE_HISTORY.schema))

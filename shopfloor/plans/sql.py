@@ -1,4 +1,4 @@
-"""DuckDB statements of what the load computes, shared by the queries' reference SQL.
+"""DuckDB statements of what the load computes, shared by the queries' SQL statements.
 
 Each query that can be stated in SQL carries a ``*_SQL`` constant beside its
 code, written over the raw tables (registered as views under their names).

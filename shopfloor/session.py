@@ -59,3 +59,8 @@ def warehouse_base(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return shared_dir(spark) + "/shopfloor-warehouse"
+
+
+def describe(spark: SparkSession, text: str) -> None:
+    """Label the Spark jobs that follow (shown in event logs and job listings)."""
+    spark.sparkContext.setJobDescription(text)

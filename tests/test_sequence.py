@@ -50,3 +50,33 @@ def test_sequence_ids_and_latest(spark, rows, width):
         best = max((r for r in rows if r[0] == k), key=lambda r: r[1])
         assert latest[k] == (best[1], best[2])
     assert df.where(F.col("k") == 1).count() > 60
+
+
+def test_generated_ids_follow_an_auto_increment_counter(spark):
+    from shopfloor.plans.lenient_load import with_generated_ids
+    rnd = random.Random(3)
+    ids = [rnd.choice([0, 0, None, rnd.randint(1, 60)]) for _ in range(120)]
+    positions = rnd.sample(range(10, 10_000), len(ids))
+    rows = sorted(zip(positions, ids))
+    df = spark.createDataFrame(rows, "_pos long, id long")
+    got = {r._pos: r.id for r in with_generated_ids(df, "id").collect()}
+    counter, want = 1, {}
+    for pos, key in rows:
+        if not key:
+            key = counter
+        want[pos] = key
+        counter = max(counter, key + 1)
+    assert got == want
+
+
+@pytest.mark.parametrize("width", [1, 4, 50, 100_000])
+def test_running_sum_and_max(spark, rows, width):
+    from shopfloor.operators.sequence import running_sum_and_max
+    df = spark.createDataFrame(rows, "k int, seq long, v int, arrival int")
+    got = {r.seq: (r.s, r.m) for r in
+           running_sum_and_max(df, "seq", "v", "arrival", width, "s", "m").collect()}
+    total, peak = 0, None
+    for _, seq, v, a in sorted(rows, key=lambda r: r[1]):
+        total += v
+        peak = a if peak is None else max(peak, a)
+        assert got[seq] == (total, peak)
