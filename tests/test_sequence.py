@@ -80,3 +80,12 @@ def test_running_sum_and_max(spark, rows, width):
         total += v
         peak = a if peak is None else max(peak, a)
         assert got[seq] == (total, peak)
+
+
+def test_connected_components_long_chain(spark):
+    from shopfloor.operators.components import connected_components
+    edges = [("p", i, i + 1) for i in range(200, 1, -1)] + [("p", 500, 501), ("q", 1, 2)]
+    df = spark.createDataFrame(edges, "g string, src long, dst long")
+    got = {(r.g, r.vertex): r.component for r in connected_components(df).collect()}
+    assert all(got[("p", v)] == 2 for v in range(2, 202))
+    assert got[("p", 501)] == 500 and got[("q", 2)] == 1
