@@ -277,3 +277,46 @@ select seq, reason from (
                        and b.product_id = chc.product_id and b.seq > chc.seq)
     then 'late' end) as reason
   from chc) where reason is not null""")
+
+
+def _buyers_over(lines: str) -> str:
+    """The buyers view over the line table named ``lines``."""
+    return f"""
+select p.id as productID, p.name as productName, coalesce(b.customers, '') as customers
+from prod_pub p left join (
+  select product_id, string_agg(label, ', ' order by customer_id) as customers
+  from (select distinct ol.product_id, c.id as customer_id,
+               cast(c.id as varchar) || ' ' || c.firstName || ' ' || c.lastName as label
+        from {lines} ol join ord_pub o on ol.order_id = o.id join cust_pub c on o.customer_id = c.id)
+  group by product_id) b on b.product_id = p.id"""
+
+
+_AFTER_INSERTS = """,
+ins as (select * from (select *, row_number() over (partition by order_id, product_id
+                                                   order by seq desc) as rn2
+                       from chc where reason is null and op = 'insert') where rn2 = 1),
+ol_ins as (
+  select order_id, product_id, quantity from ol_pub l
+  where not exists (select 1 from ins where ins.order_id = l.order_id and ins.product_id = l.product_id)
+  union all select order_id, product_id, quantity from ins)"""
+
+_AFTER_DELETES = """,
+ol_del as (
+  select * from ol_pub l where not exists (
+    select 1 from chc where reason is null and op = 'delete' and chc.order_id = l.order_id
+      and chc.product_id = l.product_id))"""
+
+_AFTER_ALL = """,
+ol_new as (
+  select order_id, product_id, quantity from ol_pub l
+  where not exists (select 1 from dec where dec.order_id = l.order_id and dec.product_id = l.product_id)
+  union all select order_id, product_id, quantity from dec where op = 'insert')"""
+
+MV_REFRESH_ON_INSERT_SQL = over_published(_CHANGES + _AFTER_INSERTS + _buyers_over("ol_ins"))
+MV_REFRESH_ON_DELETE_SQL = over_published(_CHANGES + _AFTER_DELETES + _buyers_over("ol_del"))
+MV_APPLY_CHANGES_SQL = over_published(_CHANGES + _AFTER_ALL + _buyers_over("ol_new"))
+MV_DRIFT_CHECK_SQL = over_published(_CHANGES + _AFTER_ALL + f""",
+stored as ({_buyers_over("ol_pub")}),
+fresh as ({_buyers_over("ol_new")})
+select s.productID, s.customers as stored_customers, f.customers as fresh_customers
+from stored s join fresh f on s.productID = f.productID where s.customers <> f.customers""")
