@@ -87,3 +87,18 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def write_text_replace(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to ``path``, replacing what is there (for hints that may lag)."""
+    fs, target = _fs_and_path(spark, path)
+    parent = target.getParent()
+    fs.mkdirs(parent)
+    tmp = spark._jvm.org.apache.hadoop.fs.Path(parent, "._tmp-" + uuid.uuid4().hex)
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    fs.delete(target, False)
+    fs.rename(tmp, target)

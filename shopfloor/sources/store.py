@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.sources import fs
 
 _LOG = "_log"
+_HINT = "_latest"
 
 
 class Warehouse:
@@ -36,13 +37,31 @@ class Warehouse:
                 out.append(int(name[:-5]))
         return sorted(out)
 
+    def _latest_number(self) -> int:
+        """The newest manifest number.
+
+        A hint file names a recent number (it is written after each commit, so
+        it is never ahead); the next numbers are probed from there.  The log
+        folder is listed only when there is no hint yet.
+        """
+        hint = f"{self.root}/{_LOG}/{_HINT}"
+        number = 0
+        if fs.exists(self.spark, hint):
+            text = fs.read_text(self.spark, hint).strip()
+            number = int(text) if text.isdigit() else 0
+        if number == 0:
+            numbers = self._log_numbers()
+            number = numbers[-1] if numbers else 0
+        while fs.exists(self.spark, self._log_path(number + 1)):
+            number += 1
+        return number
+
     def manifest(self) -> dict:
         """The current manifest: ``{"number", "tables": {name: path}, "meta": {...}}``."""
-        numbers = self._log_numbers()
-        if not numbers:
+        number = self._latest_number()
+        if number == 0:
             return {"number": 0, "tables": {}, "meta": {}}
-        text = fs.read_text(self.spark, self._log_path(numbers[-1]))
-        return json.loads(text)
+        return json.loads(fs.read_text(self.spark, self._log_path(number)))
 
     def tables(self) -> dict[str, str]:
         return dict(self.manifest()["tables"])
@@ -113,6 +132,7 @@ class Warehouse:
             body = json.dumps({"number": number, "tables": tables, "meta": merged_meta},
                               sort_keys=True)
             if fs.write_text_once(self.spark, self._log_path(number), body):
+                fs.write_text_replace(self.spark, f"{self.root}/{_LOG}/{_HINT}", str(number))
                 return number
 
     def publish(self, frames: dict[str, DataFrame], meta: dict | None = None,
@@ -128,7 +148,7 @@ class Warehouse:
     def fork(self, name: str | None = None) -> "Warehouse":
         """A new warehouse that starts from this one's current tables without copying them."""
         child = Warehouse(self.spark, f"{self.root}/forks/{name or uuid.uuid4().hex}")
-        if not child._log_numbers():
+        if child._latest_number() == 0:
             child.commit(self.tables(), {"forked_from": self.root})
         return child
 
