@@ -72,42 +72,32 @@ def parse_int32(c: Column | str) -> Column:
 
 
 # Date and date-time layouts the feeds use.  Month, day, hour, minute and second
-# take one or two digits; the year four digits, or two (pivot at 70).
-_Y, _MD, _HMS = r"(\d{4}|\d{2})", r"(\d{1,2})", r"(\d{1,2}):(\d{1,2}):(\d{1,2})"
-LAYOUTS = {
-    "M/d/y": (rf"^{_MD}/{_MD}/{_Y}$", ("M", "d", "y")),
-    "y-M-d": (rf"^{_Y}-{_MD}-{_MD}$", ("y", "M", "d")),
-    "y-M-d H:m:s": (rf"^{_Y}-{_MD}-{_MD} {_HMS}$", ("y", "M", "d", "H", "m", "s")),
-    "M/d/y H:m:s": (rf"^{_MD}/{_MD}/{_Y} {_HMS}$", ("M", "d", "y", "H", "m", "s")),
-}
+# take one or two digits; the year four digits, or two (below 70 means 20yy,
+# otherwise 19yy).  The layouts never overlap, so "the first that matches" is
+# simply the one whose shape the text has.
+_DATE = r"(\d{4}|\d{2})-\d{1,2}-\d{1,2}"
+_MDY = r"(\d{1,2})/(\d{1,2})/(\d{4}|\d{2})"
+_TIME = r" \d{1,2}:\d{1,2}:\d{1,2}"
 BIRTHDATE_LAYOUTS = ("M/d/y", "y-M-d")
 ORDER_DATE_LAYOUTS = ("y-M-d H:m:s", "y-M-d", "M/d/y H:m:s", "M/d/y")
 
 
-def _parse_layout(t: Column, layout: str) -> Column:
-    pattern, roles = LAYOUTS[layout]
-    # Once the layout matches, its digit groups are the pieces between separators.
-    pieces = F.split(t, r"[-/ :]")
-    part = {role: F.get(pieces, i) for i, role in enumerate(roles)}
-    year = part["y"].cast("int")
-    year = F.when(F.length(part["y"]) == 2,
-                  F.when(year < 70, year + 2000).otherwise(year + 1900)).otherwise(year)
-    canonical = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"),
-                            F.lpad(part["M"], 2, "0"), F.lpad(part["d"], 2, "0"))
-    ok = year >= 1
-    if "H" in part:
-        ok = ok & (part["H"].cast("int") <= 23) & (part["m"].cast("int") <= 59) & \
-            (part["s"].cast("int") <= 59)
-    # The pattern test comes first so the other work runs only for matching text.
-    return F.when(t.rlike(pattern), F.when(ok, F.try_to_date(canonical, "yyyy-MM-dd")))
-
-
 def parse_date(c: Column | str, layouts: tuple[str, ...]) -> Column:
-    """The date of the first layout that matches the whole text as a real date.
+    """The date of the layout that matches the whole text as a real date.
 
-    Blank text and zero dates give NULL; a time of day, when present, must be
-    valid and is dropped.
+    Blank text and zero dates give NULL; a time of day, when a layout allows
+    one, must be a valid time and is dropped.  Month/day/year text is first
+    rewritten as year-month-day and two-digit years get their century, so one
+    strict parse per shape does the rest.
     """
     t = clean_text(c)
-    parsed = F.coalesce(*[_parse_layout(t, name) for name in layouts])
-    return F.when(~is_blank(t) & ~is_zero_date(t), parsed)
+    with_time = any(" " in name for name in layouts)
+    mdy = any(name.startswith("M/d/y") for name in layouts)
+    time_part = f"({_TIME})?" if with_time else "()"
+    text = F.regexp_replace(t, f"^{_MDY}{time_part}$", "$3-$1-$2$4") if mdy else t
+    shape = text.rlike(f"^{_DATE}{time_part}$")
+    text = F.regexp_replace(F.regexp_replace(text, r"^([0-6]\d)-", "20$1-"), r"^([7-9]\d)-", "19$1-")
+    day = F.try_to_date(text, "y-M-d")
+    if with_time:
+        day = F.coalesce(day, F.to_date(F.try_to_timestamp(text, F.lit("y-M-d H:m:s"))))
+    return F.when(shape & ~text.startswith("0000-") & ~is_blank(t) & ~is_zero_date(t), day)
