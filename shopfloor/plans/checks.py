@@ -24,6 +24,7 @@ from shopfloor.operators.integrity import count_rules, duplicate_keys, orphan_ke
 from shopfloor.operators.joins import flag_matches
 from shopfloor.plans import sql as _sql
 from shopfloor.plans.load import fresh_warehouse
+from shopfloor.session import run_together
 from shopfloor.sources.store import Warehouse
 from shopfloor.plans.normalize import (city_rows, count_units, parse_customers,
                                        parse_orderline_units, parse_orders, parse_products)
@@ -144,12 +145,13 @@ def run_strict_load(spark: SparkSession, source_dir: str, wh: Warehouse) -> list
     there.  When a rule is broken nothing is published and those versions are
     removed; otherwise one manifest publishes all six.  Returns the violations.
     """
-    staged = {}
-    for name, df in parsed_tables(spark, source_dir).items():
+    def stage(name: str, df: DataFrame):
         spec = TABLES[name]
-        staged[name] = wh.stage(name, df.select(*spec.columns), sort_within=list(spec.key))
-    staged["PriceHistory"] = wh.stage("PriceHistory",
-                                      spark.createDataFrame([], PRICE_HISTORY.schema))
+        return lambda: wh.stage(name, df.select(*spec.columns), sort_within=list(spec.key))
+
+    tasks = {name: stage(name, df) for name, df in parsed_tables(spark, source_dir).items()}
+    tasks["PriceHistory"] = stage("PriceHistory", spark.createDataFrame([], PRICE_HISTORY.schema))
+    staged = run_together(tasks)
     written = {name: spark.read.parquet(path) for name, path in staged.items()}
     violations = strict_load_violations(written).orderBy("table_name", "rule").collect()
     if violations:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +65,16 @@ def warehouse_base(spark: SparkSession) -> str:
 def describe(spark: SparkSession, text: str) -> None:
     """Label the Spark jobs that follow (shown in event logs and job listings)."""
     spark.sparkContext.setJobDescription(text)
+
+
+def run_together(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions from a few threads so their jobs share the cluster.
+
+    Each task is a function that submits its own jobs (for example a write);
+    results come back by name.  The first failure is raised after all finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
