@@ -263,3 +263,53 @@ select table_name, rule, sum(n)::bigint as rows from (
     where order_id not in (select id from po where id is not null)
        or product_id not in (select id from pp where id is not null))
 group by table_name, rule having sum(n) > 0"""
+
+
+def _unparsed(src: str, parsed: str) -> str:
+    t = _sql.trimmed(src)
+    return (f"{t} is not null and {t} <> '' and not regexp_full_match({t}, '0000-00-00( 00:00:00)?') "
+            f"and not {_sql.cancelled(src)} and {parsed} is null")
+
+
+_DOMAIN_RULES = {
+    "Customer": ("customer_feed", _sql.PARSED_CUSTOMERS.replace(
+        "select ", "select id as src_id, bd as src_bd, zp as src_zp, ", 1), [
+        ("id", "null", "id is null"), ("firstName", "null", "firstName is null"),
+        ("lastName", "null", "lastName is null"), ("email", "null", "email is null"),
+        ("address1", "null", "address1 is null"), ("zip", "null", "zip is null"),
+        ("firstName", "too_long", "length(firstName) > 32"),
+        ("lastName", "too_long", "length(lastName) > 30"),
+        ("email", "too_long", "length(email) > 128"),
+        ("address1", "too_long", "length(address1) > 100"),
+        ("address2", "too_long", "length(address2) > 50"),
+        ("id", "unparsed", _unparsed("src_id", "id")),
+        ("birthdate", "unparsed", _unparsed("src_bd", "birthdate")),
+        ("zip", "unparsed", _unparsed("src_zp", "zip"))]),
+    "Product": ("product_feed", _sql.PARSED_PRODUCTS.replace(
+        "select ", "select id as src_id, price as src_price, qoh as src_qoh, ", 1), [
+        ("id", "null", "id is null"), ("name", "null", "name is null"),
+        ("currentPrice", "null", "currentPrice is null"),
+        ("availableQuantity", "null", "availableQuantity is null"),
+        ("name", "too_long", "length(name) > 128"),
+        ("id", "unparsed", _unparsed("src_id", "id")),
+        ("currentPrice", "unparsed", _unparsed("src_price", "currentPrice")),
+        ("availableQuantity", "unparsed", _unparsed("src_qoh", "availableQuantity"))]),
+    "Order": ("order_feed", _sql.PARSED_ORDERS.replace(
+        "select ", "select oid as src_oid, cid as src_cid, ordered as src_ordered, "
+                   "shipped as src_shipped, ", 1), [
+        ("id", "null", "id is null"), ("datePlaced", "null", "datePlaced is null"),
+        ("customer_id", "null", "customer_id is null"),
+        ("id", "unparsed", _unparsed("src_oid", "id")),
+        ("customer_id", "unparsed", _unparsed("src_cid", "customer_id")),
+        ("datePlaced", "unparsed", _unparsed("src_ordered", "datePlaced")),
+        ("dateShipped", "unparsed", _unparsed("src_shipped", "dateShipped"))]),
+    "City": ("customer_feed", _sql.CITY_ROWS, [
+        ("zip", "null", "zip is null"), ("city", "null", "city is null"),
+        ("state", "null", "state is null"), ("city", "too_long", "length(city) > 32"),
+        ("state", "too_long", "length(state) > 4")]),
+}
+
+CHECK_COLUMN_DOMAINS_SQL = " union all ".join(
+    f"select * from (select '{table}' as table_name, '{col}' as column_name, '{rule}' as rule, "
+    f"count(*) filter (where {cond})::bigint as rows from ({query})) where rows > 0"
+    for table, (_, query, rules) in _DOMAIN_RULES.items() for col, rule, cond in rules)
