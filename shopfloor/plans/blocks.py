@@ -9,6 +9,8 @@ timed in isolation.  Each function names the job it is taken from.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,12 +156,18 @@ def join_left_preaggregated(spark: SparkSession, source_dir: str) -> DataFrame:
 def scalar_subquery_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's number of distinct buyers, as a correlated scalar subquery."""
     t = _published(spark, source_dir)
-    t.product.createOrReplaceTempView("_products")
-    buyer_pairs(t).createOrReplaceTempView("_buyer_pairs")
-    return spark.sql("""
+    suffix = uuid.uuid4().hex[:12]
+    products, pairs = f"products_{suffix}", f"buyer_pairs_{suffix}"
+    t.product.createOrReplaceTempView(products)
+    buyer_pairs(t).createOrReplaceTempView(pairs)
+    out = spark.sql(f"""
         SELECT p.id AS product_id,
-               (SELECT count(*) FROM _buyer_pairs b WHERE b.product_id = p.id) AS buyers
-        FROM _products p""")
+               (SELECT count(*) FROM {pairs} b WHERE b.product_id = p.id) AS buyers
+        FROM {products} p""")
+    out.columns  # the plan is analysed now, so the names can go
+    spark.catalog.dropTempView(products)
+    spark.catalog.dropTempView(pairs)
+    return out
 
 
 def distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
