@@ -113,6 +113,3 @@ REFERENCES = (
     Reference("Orderline", "product_id", "Product", "id", "restrict"),
     Reference("PriceHistory", "product_id", "Product", "id", "cascade"),
 )
-
-# Entity names used by key requests, mapped to their tables.
-ENTITY_TABLE = {"city": "City", "customer": "Customer", "product": "Product", "order": "Order"}

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.lenient import leading_id, leading_int32, leading_money, truncated_text
 from shopfloor.functions.parsing import is_blank, is_cancelled, is_zero_date
-from shopfloor.model import CITY, CUSTOMER, LOAD_REQUIRED, ORDER, PRICE_HISTORY, PRODUCT, TABLES
+from shopfloor.model import (CITY, CUSTOMER, LOAD_REQUIRED, ORDER, PRICE_HISTORY, PRODUCT,
+                             REFERENCES, TABLES)
 from shopfloor.operators.integrity import count_rules, duplicate_keys, orphan_keys
 from shopfloor.operators.joins import flag_matches
 from shopfloor.plans import sql as _sql
@@ -50,9 +51,9 @@ def parsed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
-FOREIGN_KEYS = (("Customer", "zip", "City", "zip"), ("Order", "customer_id", "Customer", "id"),
-                ("Orderline", "order_id", "Order", "id"),
-                ("Orderline", "product_id", "Product", "id"))
+# The references a load must satisfy (PriceHistory starts empty, so it has none to check).
+FOREIGN_KEYS = tuple((r.child, r.column, r.parent, r.parent_key) for r in REFERENCES
+                     if r.child != "PriceHistory")
 
 
 def primary_key_violations(t: dict[str, DataFrame]) -> DataFrame:

@@ -120,3 +120,20 @@ def test_ids_and_numbers(spark):
     assert _one(spark, leading_int32, None) == 0
     assert _one(spark, lambda c: truncated_text(c, 3), " abcdef ") == "abc"
     assert _one(spark, lambda c: truncated_text(c, 3), None) == ""
+
+
+def test_raw_files_read_as_numbered_lines(spark, tmp_path):
+    # Made-up delivery files: a header, a record with a quoted comma, a blank line, CRLF endings.
+    (tmp_path / "a.csv").write_bytes(b'ID,FN,LN,CT,ST,ZP,S1,S2,EM,BD\r\n'
+                                     b'7,Ann,Lee,Town,ST,501,"1 Elm St, Rear",\\N,a@x.test,1/2/1990\r\n'
+                                     b'\r\n')
+    (tmp_path / "b.csv").write_text('ID,FN,LN,CT,ST,ZP,S1,S2,EM,BD\n8,Bo,Kim\n')
+    from shopfloor.sources.feeds import read_text_lines
+    lines = read_text_lines(spark, str(tmp_path))
+    cols = ["id", "fn", "ln", "ct", "st", "zp", "s1", "s2", "em", "bd"]
+    rows = sorted((r.file.rsplit("/", 1)[-1], r.line_no, tuple(r[c] for c in cols))
+                  for r in stage_records(lines, cols).collect())
+    assert rows == [
+        ("a.csv", 2, ("7", "Ann", "Lee", "Town", "ST", "501", "1 Elm St, Rear", None, "a@x.test",
+                      "1/2/1990")),
+        ("b.csv", 2, ("8", "Bo", "Kim", None, None, None, None, None, None, None))]
