@@ -35,12 +35,18 @@ def test_export_refuses_existing_targets(spark, sf_small, tmp_path):
     t = tables_of(published_load(spark, sf_small))
     target = str(tmp_path / "out")
     paths = export_reports(t, target)
-    lines = spark.read.text(paths["custom1"]).collect()
-    keys = [(r.value.split('"OrderDate":')[1][:12], int(r.value.split('"OrderID":')[1].split(",")[0]))
-            for r in lines]
-    assert keys == sorted(keys)                # oldest first, ties by order id
-    prod = [int(r.value.split('"ProductID":')[1].split(",")[0])
-            for r in spark.read.text(paths["prod"]).collect()]
+
+    def lines_in_file_order(folder):
+        out = []
+        for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+            with open(part, encoding="utf-8") as fh:
+                out.extend(json.loads(line) for line in fh if line.strip())
+        return out
+
+    pending = lines_in_file_order(paths["custom1"])
+    keys = [(d["OrderDate"], d["OrderID"]) for d in pending]
+    assert keys == sorted(keys) and len(keys) > 0       # oldest first, ties by order id
+    prod = [d["ProductID"] for d in lines_in_file_order(paths["prod"])]
     assert prod == sorted(prod)
     with pytest.raises(TargetExists):
         export_reports(t, target)
