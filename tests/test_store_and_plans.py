@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
