@@ -19,9 +19,11 @@ need to know when lines or orders referring to them disappear, then cities.
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +93,10 @@ def judge_deletes(t: Tables, requests: DataFrame) -> DataFrame:
 
 # -- replay in request order ----------------------------------------------
 
+# The replay runs in Python workers, which need not have this package installed:
+# ship this module's functions by value rather than by import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _REPLAY_SCHEMA = ("kind string, entity string, request_id bigint, outcome string, "
                   "identity bigint, final_key bigint, deleted_at bigint, hops int")
 
