@@ -33,7 +33,7 @@ def is_blank(c: Column | str) -> Column:
 
 def is_zero_date(c: Column | str) -> Column:
     """The placeholder date ``0000-00-00``, optionally with ``00:00:00``."""
-    return F.coalesce(clean_text(c).rlike(r"^0000-00-00( 00:00:00)?$"), F.lit(False))
+    return F.coalesce(clean_text(c).rlike(r"^0000-00-00( 00:00:00)?\z"), F.lit(False))
 
 
 def is_cancelled(c: Column | str) -> Column:
@@ -44,13 +44,13 @@ def is_cancelled(c: Column | str) -> Column:
 def parse_id(c: Column | str) -> Column:
     """An id: 1 to 18 ASCII digits, leading zeros allowed; otherwise NULL."""
     t = clean_text(c)
-    return F.when(t.rlike(r"^[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]{1,18}\z"), t.cast("bigint"))
 
 
 def parse_zip(c: Column | str) -> Column:
     """A zip code: 1 to 5 ASCII digits as decimal(5,0); otherwise NULL."""
     t = clean_text(c)
-    return F.when(t.rlike(r"^[0-9]{1,5}$"), t.cast(ZIP))
+    return F.when(t.rlike(r"^[0-9]{1,5}\z"), t.cast(ZIP))
 
 
 def parse_money(c: Column | str) -> Column:
@@ -61,14 +61,14 @@ def parse_money(c: Column | str) -> Column:
     """
     t = F.translate(clean_text(c), "$,", "")
     exact = t.try_cast("decimal(38,2)")
-    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$") & (F.abs(exact) <= F.lit(9999.99)),
+    return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z") & (F.abs(exact) <= F.lit(9999.99)),
                   exact.cast(MONEY))
 
 
 def parse_int32(c: Column | str) -> Column:
     """An optional minus and digits that fit a 32-bit integer; otherwise NULL."""
     t = clean_text(c)
-    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), t.try_cast("int"))
 
 
 # Date and date-time layouts the feeds use.  Month, day, hour, minute and second
@@ -94,8 +94,8 @@ def parse_date(c: Column | str, layouts: tuple[str, ...]) -> Column:
     with_time = any(" " in name for name in layouts)
     mdy = any(name.startswith("M/d/y") for name in layouts)
     time_part = f"({_TIME})?" if with_time else "()"
-    text = F.regexp_replace(t, f"^{_MDY}{time_part}$", "$3-$1-$2$4") if mdy else t
-    shape = text.rlike(f"^{_DATE}{time_part}$")
+    text = F.regexp_replace(t, rf"^{_MDY}{time_part}\z", "$3-$1-$2$4") if mdy else t
+    shape = text.rlike(rf"^{_DATE}{time_part}\z")
     text = F.regexp_replace(F.regexp_replace(text, r"^([0-6]\d)-", "20$1-"), r"^([7-9]\d)-", "19$1-")
     day = F.try_to_date(text, "y-M-d")
     if with_time:

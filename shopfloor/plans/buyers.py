@@ -95,14 +95,18 @@ def mv_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- the same results in SQL (DuckDB, over the raw feeds) -------------------
 
-PRODUCT_BUYERS_VIEW_SQL = over_published("""
-select p.id as productID, p.name as productName, coalesce(b.customers, '') as customers
-from prod_pub p left join (
-  select product_id, string_agg(label, ', ' order by customer_id) as customers
-  from (select distinct ol.product_id, c.id as customer_id,
-               cast(c.id as varchar) || ' ' || c.firstName || ' ' || c.lastName as label
-        from ol_pub ol join ord_pub o on ol.order_id = o.id join cust_pub c on o.customer_id = c.id)
-  group by product_id) b on b.product_id = p.id""")
+def buyers_sql(lines: str) -> str:
+    """The buyers view over the line table named ``lines``."""
+    return f"""
+select p.id as productID, p.name as productName, coalesce((
+  select string_agg(concat_ws(' ', c.id, c.firstName, c.lastName), ', ' order by c.id)
+  from cust_pub c where c.id in (
+    select o.customer_id from {lines} l join ord_pub o on o.id = l.order_id where l.product_id = p.id)), '')
+  as customers
+from prod_pub p"""
+
+
+PRODUCT_BUYERS_VIEW_SQL = over_published(buyers_sql("ol_pub"))
 
 PRODUCT_BUYERS_FLAT_SQL = over_published("""
 select ol.product_id, c.id as customer_id, c.firstName || ' ' || c.lastName as customer_name,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shopfloor.model import MV_PRODUCT_BUYERS, ORDERLINE
 from shopfloor.operators.joins import flag_matches
 from shopfloor.operators.sequence import bucket_width, drop_copies, later_minimum, latest_per_key
-from shopfloor.plans.buyers import MV, buyers_strings, buyers_view, store_mv
+from shopfloor.plans.buyers import MV, buyers_sql, buyers_strings, buyers_view, store_mv
 from shopfloor.plans.load import published_load, working_copy
 from shopfloor.plans.reports import REPORT_KEYS, report_docs
 from shopfloor.plans.sql import over_published
@@ -279,18 +279,6 @@ select seq, reason from (
   from chc) where reason is not null""")
 
 
-def _buyers_over(lines: str) -> str:
-    """The buyers view over the line table named ``lines``."""
-    return f"""
-select p.id as productID, p.name as productName, coalesce(b.customers, '') as customers
-from prod_pub p left join (
-  select product_id, string_agg(label, ', ' order by customer_id) as customers
-  from (select distinct ol.product_id, c.id as customer_id,
-               cast(c.id as varchar) || ' ' || c.firstName || ' ' || c.lastName as label
-        from {lines} ol join ord_pub o on ol.order_id = o.id join cust_pub c on o.customer_id = c.id)
-  group by product_id) b on b.product_id = p.id"""
-
-
 _AFTER_INSERTS = """,
 ins as (select * from (select *, row_number() over (partition by order_id, product_id
                                                    order by seq desc) as rn2
@@ -312,11 +300,11 @@ ol_new as (
   where not exists (select 1 from dec where dec.order_id = l.order_id and dec.product_id = l.product_id)
   union all select order_id, product_id, quantity from dec where op = 'insert')"""
 
-MV_REFRESH_ON_INSERT_SQL = over_published(_CHANGES + _AFTER_INSERTS + _buyers_over("ol_ins"))
-MV_REFRESH_ON_DELETE_SQL = over_published(_CHANGES + _AFTER_DELETES + _buyers_over("ol_del"))
-MV_APPLY_CHANGES_SQL = over_published(_CHANGES + _AFTER_ALL + _buyers_over("ol_new"))
+MV_REFRESH_ON_INSERT_SQL = over_published(_CHANGES + _AFTER_INSERTS + buyers_sql("ol_ins"))
+MV_REFRESH_ON_DELETE_SQL = over_published(_CHANGES + _AFTER_DELETES + buyers_sql("ol_del"))
+MV_APPLY_CHANGES_SQL = over_published(_CHANGES + _AFTER_ALL + buyers_sql("ol_new"))
 MV_DRIFT_CHECK_SQL = over_published(_CHANGES + _AFTER_ALL + f""",
-stored as ({_buyers_over("ol_pub")}),
-fresh as ({_buyers_over("ol_new")})
+stored as ({buyers_sql("ol_pub")}),
+fresh as ({buyers_sql("ol_new")})
 select s.productID, s.customers as stored_customers, f.customers as fresh_customers
 from stored s join fresh f on s.productID = f.productID where s.customers <> f.customers""")

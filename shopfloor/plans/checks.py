@@ -125,8 +125,9 @@ def strict_load_violations(t: dict[str, DataFrame]) -> DataFrame:
     for child, col, parent, pkey in FOREIGN_KEYS:
         if child == "Orderline":
             continue
-        flagged = flag_matches(t[child].select(col), col, t[parent], pkey, "_ok")
-        parts.append(flagged.where(F.col(col).isNotNull() & ~F.col("_ok")).select(
+        given = t[child].select(col).where(F.col(col).isNotNull())
+        flagged = flag_matches(given, col, t[parent], pkey, "_ok")
+        parts.append(flagged.where(~F.col("_ok")).select(
             F.lit(child).alias("table_name"), F.lit("orphan").alias("rule"),
             F.lit(1).cast("bigint").alias("rows")))
     lines = t["Orderline"].select("order_id", "product_id")

@@ -107,6 +107,7 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     Key rows carry whether the key is present at the start, and for the row
     there (its identity) whether it has references that never go away
     (``perm``) and when its last disappearing reference goes (``last_ref``).
+    Numbers come as text, because pandas would round nullable ones.
     """
     entity = pdf["entity"].iloc[0]
     keys = pdf[pdf["kind"] == "key"]
@@ -115,24 +116,25 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     for k in keys.itertuples(index=False):
         if k.present:
             at[int(k.key)] = int(k.key)
-            perm[int(k.key)] = bool(k.perm) if k.perm is not None and k.perm == k.perm else False
-            last_ref[int(k.key)] = int(k.last_ref) if pd.notna(k.last_ref) else None
+            perm[int(k.key)] = k.perm is not None and bool(k.perm)
+            last_ref[int(k.key)] = int(k.last_ref) if k.last_ref is not None else None
     hops, deleted = {}, {}
     out = []
-    reqs = pdf[pdf["kind"] == "req"].sort_values("request_id")
+    reqs = pdf[pdf["kind"] == "req"].sort_values("request_id", key=lambda ids: ids.map(int))
     for r in reqs.itertuples(index=False):
-        old = int(r.old) if pd.notna(r.old) else None
-        new = int(r.new) if pd.notna(r.new) else None
+        request_id = int(r.request_id)
+        old = int(r.old) if r.old is not None else None
+        new = int(r.new) if r.new is not None else None
         if old is None or old not in at:
             outcome = "missing"
         elif r.action == "delete":
             ident = at[old]
             lr = last_ref.get(ident)
-            if perm.get(ident) or (lr is not None and lr > r.request_id):
+            if perm.get(ident) or (lr is not None and lr > request_id):
                 outcome = "refused"
             else:
                 outcome = "applied"
-                deleted[ident] = int(r.request_id)
+                deleted[ident] = request_id
                 del at[old]
         elif r.action == "rekey":
             if new is None or new in at:
@@ -144,13 +146,13 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                 hops[ident] = hops.get(ident, 0) + 1
         else:
             outcome = "ignored"
-        out.append(("request", entity, int(r.request_id), outcome, None, None, None, None))
+        out.append(("request", entity, request_id, outcome, None, None, None, None))
     final = {ident: key for key, ident in at.items()}
     for ident in set(hops) | set(deleted):
         out.append(("row", entity, None, None, ident, final.get(ident), deleted.get(ident),
                     hops.get(ident, 0)))
     return pd.DataFrame(out, columns=["kind", "entity", "request_id", "outcome", "identity",
-                                      "final_key", "deleted_at", "hops"])
+                                      "final_key", "deleted_at", "hops"], dtype=object)
 
 
 def replay_entity(reqs: DataFrame, keys_now: DataFrame, refs: DataFrame | None) -> DataFrame:
@@ -181,7 +183,9 @@ def replay_entity(reqs: DataFrame, keys_now: DataFrame, refs: DataFrame | None)
         F.lit("req").alias("kind"), "entity", "component", "request_id", "action", "old", "new",
         F.lit(None).cast("bigint").alias("key"), F.lit(None).cast("boolean").alias("present"),
         F.lit(None).cast("boolean").alias("perm"), F.lit(None).cast("bigint").alias("last_ref"))
-    return key_rows.unionByName(req_rows).groupBy("entity", "component") \
+    rows = key_rows.unionByName(req_rows)
+    exact = {c: F.col(c).cast("string") for c in ("request_id", "old", "new", "key", "last_ref")}
+    return rows.withColumns(exact).groupBy("entity", "component") \
         .applyInPandas(_replay, _REPLAY_SCHEMA)
 
 
@@ -231,8 +235,13 @@ def _moves(replayed: DataFrame) -> DataFrame:
     return replayed.where(F.col("kind") == "row").select("identity", "final_key", "deleted_at", "hops")
 
 
-def apply_replay(t: Tables, replayed: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five tables after the replayed deletes and renames (children follow their parents)."""
+def apply_replay(t: Tables, replayed: dict[str, DataFrame],
+                 history: DataFrame) -> dict[str, DataFrame]:
+    """The tables after the replayed deletes and renames (children follow their parents).
+
+    ``history`` is the price log: its rows go with a deleted product and follow
+    a renamed one.
+    """
     def renamed(df, col, entity, cast=None, drop_deleted=False):
         m = _moves(replayed[entity]).withColumnRenamed("identity", "_ident")
         j = df.join(m, F.col(col).cast("bigint") == F.col("_ident"), "left")
@@ -251,7 +260,8 @@ def apply_replay(t: Tables, replayed: dict[str, DataFrame]) -> dict[str, DataFra
     lines = renamed(renamed(t.orderline, "order_id", "order", drop_deleted=True),
                     "product_id", "product")
     return {"City": city, "Customer": customer, "Product": product, "Order": order,
-            "Orderline": lines}
+            "Orderline": lines,
+            "PriceHistory": renamed(history, "product_id", "product", drop_deleted=True)}
 
 
 def _publish(wh: Warehouse, frames: dict[str, DataFrame]) -> None:
@@ -320,7 +330,7 @@ def update_key_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     t = tables_of(wh)
     reqs = _requests(spark, source_dir)
     replayed = replay_requests(t, reqs, ("rekey",))
-    _publish(wh, apply_replay(t, replayed))
+    _publish(wh, apply_replay(t, replayed, read_table(wh, "PriceHistory")))
     parsed = parsed_requests(reqs).where(F.col("action") == "rekey")
     return parsed.join(_outcomes(replayed).drop("entity"), "request_id").select(
         "request_id", "entity", key_text("old").alias("old_key"), key_text("new").alias("new_key"),
@@ -344,7 +354,7 @@ def apply_key_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     t = tables_of(wh)
     reqs = _requests(spark, source_dir)
     replayed = replay_requests(t, reqs, ("delete", "rekey"))
-    _publish(wh, apply_replay(t, replayed))
+    _publish(wh, apply_replay(t, replayed, read_table(wh, "PriceHistory")))
     parsed = parsed_requests(reqs)
     out = parsed.join(_outcomes(replayed).drop("entity"), "request_id", "left")
     return out.select("request_id", "action", F.coalesce("outcome", F.lit("missing")).alias("outcome"))

@@ -44,7 +44,7 @@ def read_in_order(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     ranked = files.withColumn("_file_no", F.dense_rank().over(Window.orderBy("f")))
     rows = df.select(*cols, F.col("_metadata.file_path").alias("f"),
                      F.col("_metadata.row_index").alias("_row"))
-    return rows.join(F.broadcast(ranked), "f").select(
+    return rows.join(ranked, "f").select(
         *cols, (F.col("_file_no").cast("bigint") * F.lit(1 << 40) + F.col("_row")).alias("_pos"))
 
 

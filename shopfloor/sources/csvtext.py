@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # One field followed by its separator: a quoted field (possessive, so an
 # unterminated quote runs to the end of the line) or an unquoted one.
-_FIELD = r'("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+$|[^,]*)(,|$)'
+_FIELD = r'("(?:[^"]|"")*+"[^,]*|"(?:[^"]|"")*+\z|[^,]*)(,|\z)'
 
 
 def split_fields(line: Column) -> Column:
@@ -30,8 +30,8 @@ def split_fields(line: Column) -> Column:
     tokens = F.slice(tokens, 1, count.cast("int"))
 
     def unquote(tok: Column) -> Column:
-        quoted = F.regexp_extract(tok, r'^"((?:[^"]|"")*+)("?)(.*)$', 1)
-        rest = F.regexp_extract(tok, r'^"((?:[^"]|"")*+)("?)(.*)$', 3)
+        quoted = F.regexp_extract(tok, r'(?s)^"((?:[^"]|"")*+)("?)(.*)\z', 1)
+        rest = F.regexp_extract(tok, r'(?s)^"((?:[^"]|"")*+)("?)(.*)\z', 3)
         return (F.when(tok.startswith('"'), F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
                 .when(tok == F.lit("\\N"), F.lit(None).cast("string"))
                 .otherwise(tok))
@@ -45,7 +45,7 @@ def stage_records(lines: DataFrame, columns: list[str]) -> DataFrame:
     Line 1 of each file (the header) and empty lines are skipped; the record
     keeps its file and line number.
     """
-    text = F.regexp_replace(F.col("line"), r"\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     body = lines.where(F.col("line_no") != 1).withColumn("_text", text) \
         .where(F.col("_text") != "")
     fields = body.withColumn("_f", split_fields(F.col("_text")))

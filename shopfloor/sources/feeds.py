@@ -70,14 +70,14 @@ def stream_feed(spark: SparkSession, source_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A feed read as a stream of the Parquet files that arrive for it.
 
-    The files of a feed are those named ``<name>.parquet`` or ``<name>*.parquet``
-    inside ``source_dir``; new files are picked up as they appear.
+    Everything called ``<name>*.parquet`` inside ``source_dir`` belongs to the
+    feed, single files and folders of part files alike; new files are picked up
+    as they appear.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -137,3 +137,18 @@ def test_raw_files_read_as_numbered_lines(spark, tmp_path):
         ("a.csv", 2, ("7", "Ann", "Lee", "Town", "ST", "501", "1 Elm St, Rear", None, "a@x.test",
                       "1/2/1990")),
         ("b.csv", 2, ("8", "Bo", "Kim", None, None, None, None, None, None, None))]
+
+
+def test_a_line_break_at_the_end_is_not_ignored(spark):
+    rows = [("12", "5", "1.50", "2024-01-02"), *[("12" + end, "5" + end, "1.50" + end, "2024-01-02" + end)
+                                                 for end in ("\n", "\r", "\r\n", "\u2028")]]
+    got = spark.createDataFrame(rows, "i string, z string, m string, d string").select(
+        parse_id("i"), parse_int32("i"), parse_zip("z"), parse_money("m"), parse_date("d", ORDER_DATE_LAYOUTS)).collect()
+    assert None not in got[0] and all(tuple(r) == (None,) * 5 for r in got[1:])
+
+
+def test_csv_lines_keep_inner_line_breaks(spark):
+    lines = [("f", 1, "A,B"), ("f", 2, 'x,y\r\r'), ("f", 3, '"a" b\rc,"d\u2028"\r'), ("f", 4, "x,y\n")]
+    got = stage_records(spark.createDataFrame(lines, "file string, line_no long, line string"), ["a", "b"])
+    assert {r.line_no: (r.a, r.b) for r in got.collect()} == {
+        2: ("x", "y\r"), 3: ("a b\rc", "d\u2028"), 4: ("x", "y\n")}

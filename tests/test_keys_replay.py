@@ -10,6 +10,7 @@ import pytest
 from shopfloor.plans import keys
 from shopfloor.plans.load import published_load
 from shopfloor.plans.tables import tables_of
+from shopfloor.session import shared_dir
 
 
 def _key(entity, text):
@@ -109,7 +110,10 @@ def test_replay_matches_simulation(spark, sf_small, odd_dir, which):
     assert got == outcome
 
     replayed = keys.replay_requests(t, requests, ("delete", "rekey"))
-    tables = keys.apply_replay(t, replayed)
+    history = spark.createDataFrame(
+        [(i, r.id) for i, r in enumerate(t.product.collect())], "id long, product_id long")
+    tables = keys.apply_replay(t, replayed, history)
+    assert sorted(r.product_id for r in tables["PriceHistory"].collect()) == sorted(final["Product"])
     assert {int(r.zip) for r in tables["City"].collect()} == final["City"]
     assert {r.id: int(r.zip) for r in tables["Customer"].collect()} == final["Customer"]
     assert {r.id for r in tables["Product"].collect()} == final["Product"]
@@ -148,3 +152,19 @@ def test_chain_of_rekeys_through_a_freed_key(spark, tmp_path):
     chains = {(int(r.original_key), int(r.final_key), r.hops)
               for r in keys.resolve_rekey_chains(spark, folder).collect()}
     assert chains == {(1, 7, 1), (2, 8, 2)}
+
+
+def test_long_keys_stay_exact(spark):
+    """Keys next to each other beyond 2^53, which floating-point numbers cannot tell apart."""
+    base = 900719925474099300
+    shared_dir(spark)
+    requests = spark.createDataFrame([
+        (1, "product", "rekey", base + 3, base + 5), (2, "product", "rekey", base + 5, base + 4),
+        (3, "product", "delete", base + 4, None)],
+        "request_id long, entity string, action string, old long, new long")
+    present = spark.createDataFrame([("product", base + 3), ("product", base + 4)], "entity string, key long")
+    rows = keys.replay_entity(requests, present, None).collect()
+    assert {r.request_id: r.outcome for r in rows if r.kind == "request"} == {
+        1: "applied", 2: "collision", 3: "applied"}
+    assert {(r.identity, r.final_key, r.deleted_at) for r in rows if r.kind == "row"} == {
+        (base + 3, base + 5, None), (base + 4, None, 3)}
