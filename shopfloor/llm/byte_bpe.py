@@ -19,7 +19,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from itertools import chain
@@ -38,21 +37,16 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bytes of a leaf, which is merged directly, and how many pieces or parts of
-# texts a task remembers before it starts its list afresh, and how many texts
-# it takes at once.
+# Bytes of a leaf, which is merged directly, and how many pieces a task
+# remembers before it starts its list afresh, and how many texts it takes at once.
 LEAF_BYTES = 32
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 BATCH_ROWS = 500
 
 # Stand-ins for the end of a piece and for the rank of two tokens that don't merge.
 PAD = 2**30
 NO_PAIR = 2**40
 
-# A space between two other white-space characters (or at the end, after one)
-# is the only space before which a text can't be cut without changing its pieces.
-INNER_SPACE = re.compile(r"\s (?=\s|\Z)")
-
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:
     """The rank file of a vocabulary; its folder defaults to the one that TOKENIZER_DIR names."""
@@ -171,39 +165,19 @@ class TextEncoder:
     def __init__(self, ranks: bytes):
         self.codec, self.pattern = TreeCodec(parse_ranks(ranks)), regex.compile(PATTERN)
         self.pieces: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
-    def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """The encodings of texts, each on its own."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The encodings of whole texts; pieces not seen before are encoded together."""
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
-        cut = [self.pattern.findall(part) for part in parts]
+        cut = [self.pattern.findall(text) for text in texts]
         new = [piece for piece in set(chain.from_iterable(cut)) if piece not in self.pieces]
         data = {piece: piece.encode() for piece in new}
         leaves = [piece for piece in new if len(data[piece]) <= LEAF_BYTES]
         self.pieces.update(zip(leaves, self.codec.merge_leaves([data[piece] for piece in leaves])))
         self.pieces.update((piece, array("I", self.codec.encode(data[piece])).tobytes())
                            for piece in new if len(data[piece]) > LEAF_BYTES)
-        return [b"".join([self.pieces[piece] for piece in pieces]) for pieces in cut]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The encodings of whole texts.
-
-        A text is cut before spaces, which no piece of the pattern crosses, and
-        each part is looked up before it is encoded.
-        """
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-        cut = []
-        for text in texts:
-            if INNER_SPACE.search(text):
-                cut.append([text])
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + part for part in rest]])
-        new = [part for part in set(chain.from_iterable(cut)) if part not in self.parts]
-        self.parts.update(zip(new, self.encode_parts(new)))
-        return [b"".join(map(self.parts.__getitem__, parts)) for parts in cut]
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in cut]
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id",
