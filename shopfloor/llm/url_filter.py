@@ -53,7 +53,10 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 def entropy(text: Column) -> Column:
     """Bits per character of ``text``; 0 for an empty one."""
     size = F.char_length(text)
-    share = lambda char: (size - F.char_length(F.replace(text, char, F.lit("")))) / size
+
+    def share(char: Column) -> Column:
+        return (size - F.char_length(F.replace(text, char, F.lit("")))) / size
+
     return F.aggregate(F.array_distinct(F.split(text, "")), F.lit(0.0), lambda bits, char: F.when(
         char == "", bits).otherwise(bits - share(char) * F.log2(share(char))))
 

@@ -5,8 +5,11 @@ import corpus_pipeline
 
 def test_stages_take_effect(docs, spark, tmp_path):
     rng = random.Random(12)
-    # Made-up prose in one language.
-    prose = lambda n: " ".join("".join(rng.choices("thenaridosu", k=rng.randint(2, 8))) for _ in range(n))
+
+    def prose(n):
+        """Made-up prose in one language."""
+        return " ".join("".join(rng.choices("thenaridosu", k=rng.randint(2, 8))) for _ in range(n))
+
     first, passage = prose(300), prose(70)
     texts = [first, "12 34", first.replace(" ", "\n"), first + " end", prose(90) + " " + passage,
              prose(90) + " " + passage, prose(40), None]
