@@ -119,3 +119,25 @@ def running_sum_and_max(df: DataFrame, pos: str, add: str, peak: str, width: int
             .withColumn(sum_out, F.col("_s") + F.col("_so"))
             .withColumn(max_out, F.greatest("_m", "_mo"))
             .drop("_b", "_s", "_m", "_so", "_mo"))
+
+
+def value_as_of(df: DataFrame, events: DataFrame, key: str, at: str, seq: str, value: str, out: str,
+                width: int) -> DataFrame:
+    """Add ``out``: ``value`` of the key's latest event at or before each row's time ``at``.
+
+    Events at the same time follow ``seq``; a row before its key's first event
+    gets NULL.  ``width`` is that of the time ranges, in microseconds.  Rows and
+    events are merged in time order within each range, so a busy key is spread
+    over as many tasks as it has ranges.
+    """
+    event = F.struct(F.unix_micros(at).alias("_at"), F.col(seq).alias("seq"), F.col(value).alias("value"))
+    both = df.select(key, F.unix_micros(at).alias("_at"), F.struct(*df.columns).alias("_row")).unionByName(
+        events.select(key, F.unix_micros(at).alias("_at"), event.alias("_event")), allowMissingColumns=True)
+    both = both.withColumn("_b", _bucket("_at", width))
+    # Ordering by time alone lets a row see the events of its own moment.
+    both = both.withColumn("_in", F.max("_event").over(Window.partitionBy(key, "_b").orderBy("_at")))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (both.groupBy(key, "_b").agg(F.max("_event").alias("_last"))
+             .select(key, "_b", F.max("_last").over(earlier).alias("_before")))
+    return (both.where(F.col("_row").isNotNull()).join(carry, [key, "_b"], "left")
+            .select("_row.*", F.coalesce("_in", "_before")["value"].alias(out)))

@@ -116,6 +116,8 @@ def apply_changes(wh: Warehouse, changes: DataFrame, refresh_mv: bool) -> None:
     t = tables_of(wh)
     mv = _mv_of(wh) if refresh_mv else None
     valid = valid_changes(changes, t)
+    if refresh_mv:
+        valid = valid.checkpoint()  # read by the merge and by the refresh
     staged = {"Orderline": wh.stage("Orderline", merge_lines(t.orderline, deciding_changes(valid)),
                                     sort_within=LINE_KEY)}
     if refresh_mv:
@@ -244,7 +246,7 @@ def report_delta_after_changes(spark: SparkSession, source_dir: str) -> DataFram
 
 # -- the same results in SQL (DuckDB, over the raw feeds) -------------------
 
-_CHANGES = """
+CHANGE_CTES = """
 , ch as (select distinct on (seq) * from orderline_changes order by seq),
 chc as (
   select seq, ts, lower(trim(op, ' ')) as op, order_id, product_id, quantity, received_at,
@@ -261,16 +263,16 @@ dec as (
   select * from (select *, row_number() over (partition by order_id, product_id order by seq desc)
                  as rn from chc where reason is null) where rn = 1)"""
 
-COMPACT_ORDERLINE_CHANGES_SQL = over_published(_CHANGES + """
+COMPACT_ORDERLINE_CHANGES_SQL = over_published(CHANGE_CTES + """
 select order_id, product_id, op, case when op = 'insert' then quantity end as quantity, seq, ts
 from dec""")
 
-APPLY_ORDERLINE_CHANGES_SQL = over_published(_CHANGES + """
+APPLY_ORDERLINE_CHANGES_SQL = over_published(CHANGE_CTES + """
 select order_id, product_id, quantity from ol_pub l
 where not exists (select 1 from dec where dec.order_id = l.order_id and dec.product_id = l.product_id)
 union all select order_id, product_id, quantity from dec where op = 'insert'""")
 
-CHANGE_FEED_VALIDATION_SQL = over_published(_CHANGES + """
+CHANGE_FEED_VALIDATION_SQL = over_published(CHANGE_CTES + """
 select seq, reason from (
   select seq, coalesce(reason, case when order_id is not null and product_id is not null
     and received_at > (select min(b.received_at) from chc b where b.order_id = chc.order_id
@@ -300,10 +302,10 @@ ol_new as (
   where not exists (select 1 from dec where dec.order_id = l.order_id and dec.product_id = l.product_id)
   union all select order_id, product_id, quantity from dec where op = 'insert')"""
 
-MV_REFRESH_ON_INSERT_SQL = over_published(_CHANGES + _AFTER_INSERTS + buyers_sql("ol_ins"))
-MV_REFRESH_ON_DELETE_SQL = over_published(_CHANGES + _AFTER_DELETES + buyers_sql("ol_del"))
-MV_APPLY_CHANGES_SQL = over_published(_CHANGES + _AFTER_ALL + buyers_sql("ol_new"))
-MV_DRIFT_CHECK_SQL = over_published(_CHANGES + _AFTER_ALL + f""",
+MV_REFRESH_ON_INSERT_SQL = over_published(CHANGE_CTES + _AFTER_INSERTS + buyers_sql("ol_ins"))
+MV_REFRESH_ON_DELETE_SQL = over_published(CHANGE_CTES + _AFTER_DELETES + buyers_sql("ol_del"))
+MV_APPLY_CHANGES_SQL = over_published(CHANGE_CTES + _AFTER_ALL + buyers_sql("ol_new"))
+MV_DRIFT_CHECK_SQL = over_published(CHANGE_CTES + _AFTER_ALL + f""",
 stored as ({buyers_sql("ol_pub")}),
 fresh as ({buyers_sql("ol_new")})
 select s.productID, s.customers as stored_customers, f.customers as fresh_customers

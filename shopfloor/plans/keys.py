@@ -27,14 +27,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.functions.formatting import key_text
+from shopfloor.functions.formatting import json_doc, key_text
 from shopfloor.functions.parsing import clean_text, parse_id, parse_zip
 from shopfloor.model import TABLES
 from shopfloor.operators.components import connected_components
 from shopfloor.plans.load import published_load, working_copy
+from shopfloor.plans.prices import apply_updates
 from shopfloor.plans.sql import id_of, over_published, zip_of
 from shopfloor.plans.tables import Tables, read_table, tables_of
-from shopfloor.sources.feeds import KEY_REQUESTS, read_feed
+from shopfloor.sources.feeds import KEY_REQUESTS, PRICE_UPDATES, read_feed
 from shopfloor.sources.store import Warehouse
 
 ENTITY_KEY = {"city": ("City", "zip"), "customer": ("Customer", "id"),
@@ -270,6 +271,25 @@ def _publish(wh: Warehouse, frames: dict[str, DataFrame]) -> None:
                for name, df in frames.items()})
 
 
+def apply_queue(wh: Warehouse, requests: DataFrame) -> dict[str, DataFrame]:
+    """Apply all requests in order and publish every changed table together; the replay rows."""
+    t = tables_of(wh)
+    replayed = replay_requests(t, requests, ("delete", "rekey"))
+    _publish(wh, apply_replay(t, replayed, read_table(wh, "PriceHistory")))
+    return replayed
+
+
+def table_documents(t: Tables) -> DataFrame:
+    """(table_name, key_value, doc): every row of the five tables as a JSON object."""
+    frames = {"City": t.city, "Customer": t.customer, "Product": t.product, "Order": t.order,
+              "Orderline": t.orderline}
+    return reduce(lambda a, b: a.unionByName(b), [
+        df.select(F.lit(name).alias("table_name"),
+                  F.concat_ws(",", *[F.col(c).cast("string") for c in TABLES[name].key]).alias("key_value"),
+                  json_doc(F.struct(*TABLES[name].columns)).alias("doc"))
+        for name, df in frames.items()])
+
+
 def _requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_feed(spark, source_dir, KEY_REQUESTS)
 
@@ -350,16 +370,28 @@ def resolve_rekey_chains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_key_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the whole queue of deletes and rekeys in order; each request's outcome."""
-    wh = working_copy(spark, source_dir, "key-requests")
-    t = tables_of(wh)
     reqs = _requests(spark, source_dir)
-    replayed = replay_requests(t, reqs, ("delete", "rekey"))
-    _publish(wh, apply_replay(t, replayed, read_table(wh, "PriceHistory")))
+    replayed = apply_queue(working_copy(spark, source_dir, "key-requests"), reqs)
     parsed = parsed_requests(reqs)
     out = parsed.join(_outcomes(replayed).drop("entity"), "request_id", "left")
     return out.select("request_id", "action", F.coalesce("outcome", F.lit("missing")).alias("outcome"))
 
 
+def apply_key_requests_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row of the five tables after the whole queue of deletes and rekeys."""
+    wh = working_copy(spark, source_dir, "key-requests")
+    apply_queue(wh, _requests(spark, source_dir))
+    return table_documents(tables_of(wh))
+
+
+def price_history_after_key_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The price log after all price updates and then all key requests."""
+    wh = working_copy(spark, source_dir, "price-log-keys")
+    apply_updates(wh, read_feed(spark, source_dir, PRICE_UPDATES))
+    apply_queue(wh, _requests(spark, source_dir))
+    return read_table(wh, "PriceHistory")
+
+
 # -- the same results in SQL (DuckDB, over the raw feeds) -------------------
 
 DELETE_RESTRICT_SQL = over_published(f"""

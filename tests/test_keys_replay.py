@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
 import pytest
 
-from shopfloor.plans import keys
+from shopfloor.plans import keys, prices
 from shopfloor.plans.load import published_load
 from shopfloor.plans.tables import tables_of
 from shopfloor.session import shared_dir
@@ -122,6 +123,37 @@ def test_replay_matches_simulation(spark, sf_small, odd_dir, which):
             for r in tables["Orderline"].collect()} == final["Orderline"]
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_tables_and_price_log_after_the_queue(spark, sf_small, odd_dir, which):
+    source = sf_small if which == "small" else odd_dir
+    if not os.path.isdir(source):
+        pytest.skip("no odd tables")
+    t = tables_of(published_load(spark, source))
+    _, _, final = simulate(t, keys._requests(spark, source).collect(), ("delete", "rekey"))
+    got = {(r.table_name, r.key_value): json.loads(r.doc)
+           for r in keys.apply_key_requests_tables(spark, source).collect()}
+    assert set(got) == ({(name, str(key)) for name in ("City", "Customer", "Product", "Order")
+                         for key in final[name]}
+                        | {("Orderline", f"{order},{product}") for order, product in final["Orderline"]})
+    for (name, key), doc in got.items():
+        if name == "Customer":
+            assert doc["zip"] == final["Customer"][int(key)]
+        elif name == "Order":
+            assert doc["customer_id"] == final["Order"][int(key)]
+        elif name == "Orderline":
+            assert doc["quantity"] == final["Orderline"][doc["order_id"], doc["product_id"]]
+
+    before = {r.id: r for r in prices.price_history_capture(spark, source).collect()}
+    after = {r.id: r for r in keys.price_history_after_key_requests(spark, source).collect()}
+    moved = {}
+    for key, row in after.items():
+        assert row[:4] == before[key][:4]
+        assert moved.setdefault(before[key].product_id, row.product_id) == row.product_id
+    assert set(moved.values()) <= final["Product"]
+    gone = {row.product_id for key, row in before.items() if key not in after}
+    assert not gone & set(moved)
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_rekeys_and_chains_match_simulation(spark, sf_small, odd_dir, which):
     source = sf_small if which == "small" else odd_dir

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators.sequence import (latest_per_key, later_minimum, previous_value,
-                                          sequence_ids)
+                                          sequence_ids, value_as_of)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,20 @@ def test_previous_and_later_minimum(spark, rows, width):
             assert later[seq] == (min(rest) if rest else None)
 
 
+@pytest.mark.parametrize("width", [1, 7, 10_000])
+def test_value_as_of_sees_events_up_to_the_same_moment(spark, width):
+    rnd = random.Random(3)
+    events = [(1 if rnd.random() < 0.6 else 2, rnd.randint(0, 60), seq, seq * 10) for seq in range(40)]
+    rows = [(i, rnd.randint(1, 3), rnd.randint(0, 70)) for i in range(60)]  # key 3 has no event
+    got = value_as_of(
+        spark.createDataFrame(rows, "i int, k int, t long").withColumn("t", F.timestamp_micros("t")),
+        spark.createDataFrame(events, "k int, t long, seq long, v long").withColumn("t", F.timestamp_micros("t")),
+        "k", "t", "seq", "v", "then", width)
+    want = {i: max(((at, seq, v) for key, at, seq, v in events if key == k and at <= t),
+                   default=(None,))[-1] for i, k, t in rows}
+    assert {r.i: r.then for r in got.collect()} == want
+
+
 @pytest.mark.parametrize("width", [1, 5, 1000])
 def test_sequence_ids_and_latest(spark, rows, width):
     df = spark.createDataFrame(rows, "k int, seq long, v int, arrival int")
