@@ -33,3 +33,19 @@ def test_best_coefficient_matches_all_stretches():
                    for i in range(len(pairs)) for j in range(i + 1, len(pairs) + 1))
         got = scanner.scan(text)
         assert abs(max((n[1] for n in got), default=0) - (best if best >= 0.6 else 0)) < 1e-9
+
+
+def test_relatives_are_told_apart():
+    gnu = ("This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} Public "
+           "License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your "
+           "option) any later version.")
+    texts = {"GPL-2.0": gnu.format("program", "General", "2"), "GPL-3.0": gnu.format("file", "General", "3"),
+             "LGPL-2.1": gnu.format("library", "Lesser General", "2.1"),
+             "LGPL-3.0": gnu.format("library", "Lesser General", "3"),
+             "AGPL-3.0": gnu.format("program", "Affero General", "3")}
+    whole = {name: text for name, text in TEMPLATES if name.startswith("BSD")}
+    texts |= {name: text.replace("COPYRIGHT HOLDER", "REGENTS").replace("copyright holder", "University")
+              for name, text in whole.items()}
+    scanner = Scanner(TEMPLATES, 0.8)
+    assert {name: [n[0] for n in scanner.scan(f"Some words. {text} More words.")] for name, text in texts.items()} == {
+        name: [name] for name in texts}
