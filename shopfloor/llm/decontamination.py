@@ -34,23 +34,36 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(lower, f"{SEPARATOR}+"), "")
 
 
-def windows(words: Column, length: int | Column) -> Column:
-    """Every run of ``length`` words with the position of its first word, as an array of structs."""
-    starts = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: at + length <= F.size(words))
-    return F.transform(starts, lambda at: F.struct(
-        at.alias("at"), F.slice(words, at + 1, length).alias("window")))
+def window_keys(words: Column, length: int) -> Column:
+    """A hash of ``length`` words from each position on; hashes of short runs make those of longer ones.
+
+    The last ones reach past the end, and are told apart when words are compared.
+    """
+    def joined(keys: Column, step: int) -> Column:
+        return bound(keys, lambda keys: F.transform(
+            keys, lambda key, at: F.xxhash64(key, F.get(keys, at + step))))
+
+    keys, size = F.transform(words, lambda word: F.xxhash64(word)), 1
+    while size < length:
+        step = min(size, length - size)
+        keys, size = joined(keys, step), size + step
+    return keys
 
 
 def item_windows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Distinct windows of the items, with their length and the ids of the items that have them.
+    """Distinct windows of the items, with the ids of the items that have them.
 
     An item of fewer words is one window; one without words has none.
     """
-    found = bound(normalised_words(F.col(text_col)), lambda words: F.when(
-        F.size(words) > 0, windows(words, F.least(F.size(words), F.lit(WINDOW_WORDS)))))
-    return (items.select(F.col(id_col).alias("item"), F.explode(found).alias("found"))
-            .groupBy(F.col("found.window").alias("window")).agg(F.collect_set("item").alias("items"))
-            .select(F.xxhash64("window").alias("key"), F.size("window").alias("length"), "window", "items"))
+    def windows(words: Column) -> Column:
+        last = F.greatest(F.size(words) - WINDOW_WORDS, F.lit(0))
+        return F.when(F.size(words) > 0, F.transform(
+            F.sequence(F.lit(0), last), lambda at: F.slice(words, at + 1, WINDOW_WORDS)))
+
+    return (items.select(F.col(id_col).alias("item"),
+                         F.explode(bound(normalised_words(F.col(text_col)), windows)).alias("window"))
+            .groupBy("window").agg(F.collect_set("item").alias("items"))
+            .select("window", F.size("window").alias("length"), "items"))
 
 
 def leaked_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -65,26 +78,25 @@ def leaked_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     rows; other columns are ignored.
     """
     table = written(item_windows(items, item_col, item_text_col), "item-windows")
-    lengths = {r.length: r["count"] for r in table.groupBy("length").count().collect()}  # ten at most
-    if not lengths:
-        lengths = {WINDOW_WORDS: 0}
-    blocks = 1 + sum(lengths.values()) // BLOCK_WINDOWS
-
+    counts = {r.length: r["count"] for r in table.groupBy("length").count().collect()}  # ten lengths at most
     text = F.coalesce(F.col(text_col), F.lit(""))
-    words = docs.select(F.col(id_col).alias("id"), F.sha2(text, 256).alias("digest"),
-                        normalised_words(text).alias("words"))
-    seen = words.select("id", "digest", F.explode(F.concat(*[
-        windows(F.col("words"), F.lit(n)) for n in sorted(lengths)])).alias("seen"))
-    seen = seen.select("id", "digest", "seen.at", F.col("seen.window").alias("own"),
-                       F.xxhash64("seen.window").alias("key"))
-
-    def hits(block: int) -> DataFrame:
-        part = table.where(F.pmod("key", F.lit(blocks)) == block)
-        return seen.join(F.broadcast(part), "key").where(F.col("own") == F.col("window")).select(
-            "id", "digest", F.struct("at", "length").alias("hit"), "items")
-
+    words = docs.select(F.col(id_col).alias("id"), text.alias("text"), normalised_words(text).alias("words"))
+
+    def hits(length: int, block: int, blocks: int) -> DataFrame:
+        part = table.where(F.col("length") == length).withColumn("key", window_keys(F.col("window"), length)[0])
+        if blocks > 1:
+            part = part.where(F.pmod("key", F.lit(blocks)) == block)
+        equal = F.slice("words", F.col("at") + 1, F.col("length")) == F.col("window")
+        # Keys get a step of their own: only then is the text not copied for every one of them.
+        return (words.withColumn("keys", window_keys(F.col("words"), length))
+                .select("id", "text", "words", F.posexplode_outer("keys").alias("at", "key"))
+                .join(F.broadcast(part), "key").where(equal)
+                .select("id", F.sha2("text", 256).alias("digest"), F.struct("at", "length").alias("hit"), "items"))
+
+    blocks = {length: 1 + count // BLOCK_WINDOWS for length, count in counts.items()} or {WINDOW_WORDS: 1}
+    found = [hits(length, block, n) for length, n in blocks.items() for block in range(n)]
     places = F.flatten(F.transform("hits", lambda hit: F.sequence(hit["at"], hit["at"] + hit["length"] - 1)))
-    return (reduce(DataFrame.unionByName, [hits(block) for block in range(blocks)])
+    return (reduce(DataFrame.unionByName, found)
             .groupBy("id", "digest").agg(F.collect_set("hit").alias("hits"), F.collect_set("items").alias("items"))
             .select(F.col("id").alias(id_col), "digest", F.sort_array(F.array_distinct(places)).alias("places"),
                     F.sort_array(F.array_distinct(F.flatten("items"))).alias("items"))
@@ -99,12 +111,12 @@ def stretches(places: Column) -> Column:
     return F.zip_with(begins, ends, lambda begin, end: F.struct(begin.alias("begin"), (end + 1).alias("end")))
 
 
-def with_leaks(docs: DataFrame, leaks: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` as the struct ``doc``, with ``n_words`` and the columns of its row in ``leaks``."""
+def with_leaks(docs: DataFrame, leaks: DataFrame, columns: list[str], id_col: str, text_col: str) -> DataFrame:
+    """``columns`` of ``docs`` as the struct ``doc``, with ``n_words`` and what ``leaks`` says of each row."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc"),
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in columns]).alias("doc"),
                        F.col(id_col).alias("own_id"), F.sha2(text, 256).alias("own_digest"),
-                       F.regexp_count(text, F.lit(f"{LETTER}+")).cast("long").alias("n_words"))
+                       F.size(F.array_remove(F.split(text, f"{SEPARATOR}+"), "")).cast("long").alias("n_words"))
     same = F.col("own_id").eqNullSafe(F.col(id_col)) & (F.col("own_digest") == F.col("digest"))
     return rows.join(leaks, same, "left").select(
         "doc", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), "spans", "items")
@@ -127,16 +139,16 @@ def remove_leaks(docs: DataFrame, items: DataFrame, max_share: float = 0.5, id_c
         return F.concat(F.array_join(F.flatten(kept), ""), F.regexp_extract(text, f"{SEPARATOR}*$", 0))
 
     words = F.regexp_extract_all(text, F.lit(f"{SEPARATOR}*{LETTER}+"), F.lit(0))
-    rows = with_leaks(docs, leaks, id_col, text_col).where(F.col("n_hit") <= F.col("n_words") * max_share)
+    rows = with_leaks(docs, leaks, docs.columns, id_col, text_col).where(F.col("n_hit") <= F.col("n_words") * max_share)
     clean = F.when(F.col("n_hit") == 0, text).otherwise(bound(words, cut))
     return rows.select(*[(clean if name == text_col else F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document is in the benchmark, and a digest of the items concerned."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, source_dir, "documents")
     leaks = leaked_passages(docs, read_table(spark, source_dir, "benchmark"))
     items = F.coalesce(F.array_sort(F.transform("items", lambda item: item.cast("string"))), F.array())
-    return with_leaks(docs, leaks, "doc_id", "text").select(
+    return with_leaks(docs, leaks, ["doc_id"], "doc_id", "text").select(
         "doc.doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

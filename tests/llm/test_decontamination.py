@@ -1,6 +1,8 @@
 import re
 
-from shopfloor.llm.decontamination import WINDOW_WORDS, leaked_passages, remove_leaks
+from pyspark.sql import functions as F
+
+from shopfloor.llm.decontamination import WINDOW_WORDS, leaked_passages, remove_leaks, window_keys
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -35,12 +37,13 @@ ITEMS = [(1, ITEM), (2, "two three four five six seven eight nine ten eleven"),
          (5, "..."), (6, "é É"), (1, ITEM), (None, "without an id"), (7, "x " * 12)]
 DOCS = [(0, f"Before. {ITEM.upper()}, after"), (1, "one two three four five six seven eight nine"), (2, None), (3, ""),
         (4, "a SHORT-item, short: item short"), (5, "É é é É"), (6, ITEM + "! " + ITEM), (6, "other text"),
-        (7, "x " * 40 + "y"), (None, f"{ITEM} {'more ' * 20}"), (8, "this is without\tan id"), (9, "word " * 50_000 + ITEM),
-        (9, "word " * 50_000 + ITEM), (10, "İ one two three four five six seven eight nine ten!")]
+        (7, "x " * 40 + "y"), (None, f"{ITEM} {'more ' * 20}"), (8, "this is without\tan id"),
+        (9, "word " * 50_000 + ITEM), (9, "word " * 50_000 + ITEM), (10, "İ one two three four five six seven eight nine ten!")]
 
 
 def items_table(spark, items=ITEMS):
-    return spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "'clash' AS key", "'clash' AS words")
+    return spark.createDataFrame(items, "item_id long, text string").selectExpr(
+        "*", "'clash' AS key", "'clash' AS words")
 
 
 def test_hits_equal_brute_force(spark, docs):
@@ -50,6 +53,13 @@ def test_hits_equal_brute_force(spark, docs):
     assert sorted(got, key=repr) == sorted(want.values(), key=repr)
 
 
+def test_keys_differ_for_every_run(spark):
+    keys = spark.range(1).select(window_keys(F.split(F.lit("a b a c a b b a"), " "), 3).alias("k")).first().k
+    assert len(set(keys[:6])) == 6
+    again = spark.range(1).select(window_keys(F.split(F.lit("c a b b"), " "), 3).alias("k")).first().k
+    assert again[:2] == keys[3:5]
+
+
 def test_blocks_give_the_same_result(spark, docs, monkeypatch):
     whole = leaked_passages(docs(DOCS), items_table(spark)).collect()
     monkeypatch.setattr("shopfloor.llm.decontamination.BLOCK_WINDOWS", 3)
