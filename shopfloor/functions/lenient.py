@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopfloor.functions.parsing import clean_text
+from shopfloor.functions.parsing import clean_text, is_zero_date
 from shopfloor.model import MONEY
 
 _LONG_MAX = 9223372036854775807
@@ -69,3 +69,22 @@ def leading_int32(c: Column | str) -> Column:
     signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
     clamped = F.greatest(F.least(signed, F.lit(_INT_MAX)), F.lit(_INT_MIN)).cast("int")
     return F.when(whole == "", F.lit(0)).otherwise(clamped)
+
+
+def leading_date(c: Column | str) -> Column:
+    """The date that the text starts with, as yyyy-MM-dd text; NULL when there is none.
+
+    The longest year-month-day or month/day/year counts and the rest is ignored.
+    Month or day may be 0, which a date column can't hold (``2023-00-15``); other
+    dates must exist.  Two-digit years below 70 are in the 2000s, others in the 1900s.
+    """
+    t = clean_text(c)
+    t = F.regexp_replace(t, r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})", "$3-$1-$2 ")
+    pattern = r"^([0-9]{4}|[0-9]{2})-([0-9]{1,2})-([0-9]{1,2})"
+    year, month, day = [F.nullif(F.regexp_extract(t, pattern, i), F.lit("")).cast("int") for i in (1, 2, 3)]
+    short = F.length(F.regexp_extract(t, pattern, 1)) == 2
+    year = F.when(short, year + F.when(year < 70, 2000).otherwise(1900)).otherwise(year)
+    text = F.format_string("%04d-%02d-%02d", year, month, day)
+    partial = ((month == 0) | (day == 0)) & (month <= 12) & (day <= 31)
+    exists = (year > 0) & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+    return F.when((partial | exists) & ~is_zero_date(c), text)

@@ -4,8 +4,8 @@ Instead of rejecting dirty values the server coerces them: the longest
 leading number is taken and clamped to the column's range, text is cut to the
 column's length, a NULL in a required column becomes the type's zero (``''``
 or 0), and an id of 0 asks the table's auto-increment counter for a new id.
-Dates that do not parse (including zero dates, which Spark cannot hold) are
-NULL.
+Order dates are text, so that zero and partial dates, which a date column can't
+hold, are kept; birthdates that do not parse are NULL.
 
 Generated ids follow feed order: a row with id 0 gets one more than the
 largest id assigned before it.  Over rows in order that is
@@ -22,17 +22,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.lenient import leading_id, leading_int32, leading_money, truncated_text
-from shopfloor.functions.parsing import (BIRTHDATE_LAYOUTS, ORDER_DATE_LAYOUTS, clean_text,
-                                         is_blank, is_cancelled, parse_date)
+from shopfloor.functions.lenient import (leading_date, leading_id, leading_int32, leading_money,
+                                         truncated_text)
+from shopfloor.functions.parsing import BIRTHDATE_LAYOUTS, clean_text, is_blank, is_cancelled, parse_date
 from shopfloor.model import CITY, CUSTOMER, ORDER, ORDERLINE, PRODUCT, ZIP
 from shopfloor.operators.sequence import bucket_width, running_sum_and_max
 from shopfloor.plans.load import fresh_warehouse
 from shopfloor.sources.feeds import (CUSTOMER_FEED, ORDER_FEED, ORDERLINE_FEED, PRODUCT_FEED,
-                                     SCHEMAS, feed_path)
+                                     SCHEMAS, feed_path, read_feed)
+
+ZERO_DATE = "0000-00-00"
 
 
 def read_in_order(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -70,6 +72,18 @@ def _zip(c: str):
     return value.cast(ZIP)
 
 
+def lenient_order_columns() -> list[Column]:
+    """An order record with every value forced into its column.
+
+    An order without a date was placed on the zero date, as that column can't be
+    NULL; one without a ship date, or cancelled, was not shipped.
+    """
+    return [leading_id("oid").alias("id"),
+            F.coalesce(leading_date("ordered"), F.lit(ZERO_DATE)).alias("datePlaced"),
+            F.when(~is_cancelled("shipped"), leading_date("shipped")).alias("dateShipped"),
+            F.coalesce(leading_id("cid"), F.lit(0).cast("bigint")).alias("customer_id")]
+
+
 def lenient_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     cf = read_in_order(spark, source_dir, CUSTOMER_FEED)
     city_src = cf.where(~is_blank("zp")).select(
@@ -91,12 +105,7 @@ def lenient_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
         leading_money("price").alias("currentPrice"),
         leading_int32("qoh").alias("availableQuantity")), "id")
     of = read_in_order(spark, source_dir, ORDER_FEED)
-    orders = with_generated_ids(of.select(
-        "_pos", leading_id("oid").alias("id"),
-        parse_date("ordered", ORDER_DATE_LAYOUTS).alias("datePlaced"),
-        F.when(~is_cancelled("shipped"), parse_date("shipped", ORDER_DATE_LAYOUTS))
-        .alias("dateShipped"),
-        F.coalesce(leading_id("cid"), F.lit(0).cast("bigint")).alias("customer_id")), "id")
+    orders = with_generated_ids(of.select("_pos", *lenient_order_columns()), "id")
     lf = read_in_order(spark, source_dir, ORDERLINE_FEED)
     lines = (lf.select(F.coalesce(leading_id("oid"), F.lit(0).cast("bigint")).alias("order_id"),
                        F.coalesce(leading_id("pid"), F.lit(0).cast("bigint")).alias("product_id"))
@@ -130,3 +139,8 @@ def lenient_server_load(spark: SparkSession, source_dir: str) -> DataFrame:
             .agg(F.sum("rows").cast("bigint").alias("rows"),
                  F.sum("generated_ids").cast("bigint").alias("generated_ids"),
                  F.sum("refused_keys").cast("bigint").alias("refused_keys")))
+
+
+def load_order_lenient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order record as a load with strict mode off stores it, zero and partial dates included."""
+    return read_feed(spark, source_dir, ORDER_FEED).select(*lenient_order_columns())

@@ -30,8 +30,9 @@ from shopfloor.plans.normalize import (city_rows, parse_customers, parse_orderli
 from shopfloor.plans.sql import over_published
 from shopfloor.session import describe, warehouse_base
 from shopfloor.sources import fs
+from shopfloor.sources.csvtext import read_pieces, whole_records
 from shopfloor.sources.feeds import (CUSTOMER_FEED, ORDER_FEED, ORDERLINE_FEED, PRODUCT_FEED,
-                                     RAW_FEEDS, feed_path, read_feed)
+                                     RAW_FEEDS, SCHEMAS, feed_path, read_feed)
 from shopfloor.sources.store import Warehouse
 
 LOADED_TABLES = ("City", "Customer", "Product", "Order", "Orderline", "PriceHistory")
@@ -147,8 +148,27 @@ def run_quarantine_load(spark: SparkSession, source_dir: str, wh: Warehouse) ->
 
 
 def stage_quarantine_load(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str, str]:
+    """Write the tables of the feeds in ``source_dir`` as unpublished versions."""
+    return stage_feeds({name: read_feed(spark, source_dir, name) for name in RAW_FEEDS}, wh)
+
+
+def load_csv_files(spark: SparkSession, files: dict[str, str], wh: Warehouse) -> int:
+    """Load CSV files into ``wh`` and publish all six tables in one manifest.
+
+    ``files`` names the file, or the folder of files, of each of the four feeds.
+    Fields are bound by position; see ``sources.csvtext`` for the format.
+    """
+    feeds = {}
+    for name in RAW_FEEDS:
+        columns = [column.split(" ")[0] for column in SCHEMAS[name].split(", ")]
+        staged = wh.stage(f"csv/{name}", read_pieces(spark, files[name]))
+        feeds[name] = whole_records(spark.read.parquet(staged), columns)
+    return wh.commit(stage_feeds(feeds, wh), {"source": "csv"})
+
+
+def stage_feeds(feeds: dict[str, DataFrame], wh: Warehouse) -> dict[str, str]:
     """Write the six tables and their set-aside rows as unpublished versions; returns their paths."""
-    customer_feed = read_feed(spark, source_dir, CUSTOMER_FEED)
+    spark, customer_feed = wh.spark, feeds[CUSTOMER_FEED]
     staged: dict[str, str] = {}
 
     describe(spark, "load: City")
@@ -161,19 +181,19 @@ def stage_quarantine_load(spark: SparkSession, source_dir: str, wh: Warehouse) -
     describe(spark, "load: Customer")
     staged.update(_stage_split(wh, "Customer", customers, ["id"]))
 
-    products = classify_records(parse_products(read_feed(spark, source_dir, PRODUCT_FEED)),
+    products = classify_records(parse_products(feeds[PRODUCT_FEED]),
                                 "Product", held=held)
     describe(spark, "load: Product")
     staged.update(_stage_split(wh, "Product", products, ["id"]))
 
-    orders = classify_records(parse_orders(read_feed(spark, source_dir, ORDER_FEED)), "Order",
+    orders = classify_records(parse_orders(feeds[ORDER_FEED]), "Order",
                               ("customer_id", spark.read.parquet(staged["Customer"]), "id",
                                False), held)
     describe(spark, "load: Order")
     staged.update(_stage_split(wh, "Order", orders, ["id"]))
 
     lines = classify_orderlines(
-        parse_orderline_units(read_feed(spark, source_dir, ORDERLINE_FEED)),
+        parse_orderline_units(feeds[ORDERLINE_FEED]),
         spark.read.parquet(staged["Order"]), spark.read.parquet(staged["Product"]))
     describe(spark, "load: Orderline")
     staged.update(_stage_split(wh, "Orderline", lines, ["order_id", "product_id"]))

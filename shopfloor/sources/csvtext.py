@@ -8,11 +8,18 @@ Missing trailing fields are NULL and extra fields are dropped.
 
 The split is one regular expression evaluated by the JVM on each line, so it
 runs inside the scan with no Python in the path.
+
+Whole files (``read_pieces``) may also have line breaks inside quotes.  They are
+still read in splits by many tasks: a split can't see whether it begins inside a
+quoted field, but the number of quotes before it tells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # One field followed by its separator: a quoted field (possessive, so an
@@ -51,3 +58,67 @@ def stage_records(lines: DataFrame, columns: list[str]) -> DataFrame:
     fields = body.withColumn("_f", split_fields(F.col("_text")))
     return fields.select("file", "line_no", *[F.get(F.col("_f"), i).alias(c)
                                               for i, c in enumerate(columns)])
+
+
+def quotes(text: Column) -> Column:
+    """How many double quotes a text has."""
+    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+
+
+def read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file, or of all files in a folder, as text: (file, block, value, starts, ends).
+
+    A record that reaches over the end of a split comes in pieces; ``starts`` and
+    ``ends`` say which ends of it the piece has.  Every file starts with a header,
+    which is skipped.  Quotes must come in pairs.  Nothing but one row per split
+    is shuffled.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("block"), "value"))
+    # One row per split of some 100 MB, so even 100 TB have few enough to broadcast.
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "block").agg(F.sum(quotes(F.col("value"))).alias("quotes")).select(
+        "file", "block", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("inside"))
+
+    def join_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        split, parts, starts, is_open = None, [], True, False
+        for batch in batches:
+            done = []
+            for file, block, line, inside in batch.itertuples(index=False, name=None):
+                if (file, block) != split:
+                    if parts:
+                        done.append((*split, "\n".join(parts), starts, False))
+                    split, parts, starts, is_open = (file, block), [], not inside, inside
+                    header = block == 0
+                parts.append(line)
+                is_open ^= line.count('"') % 2 == 1
+                if not is_open:
+                    if not header:
+                        done.append((file, block, "\n".join(parts), starts, True))
+                    parts, starts, header = [], True, False
+            yield pd.DataFrame(done, columns=["file", "block", "value", "starts", "ends"])
+        if parts:
+            yield pd.DataFrame([(*split, "\n".join(parts), starts, False)],
+                               columns=["file", "block", "value", "starts", "ends"])
+
+    return lines.join(F.broadcast(splits), ["file", "block"]).select("file", "block", "value", "inside").mapInPandas(
+        join_lines, "file string, block long, value string, starts boolean, ends boolean")
+
+
+def whole_records(pieces: DataFrame, columns: list[str]) -> DataFrame:
+    """The records of ``read_pieces`` as positional string columns, without empty lines.
+
+    Only the pieces of cut records are shuffled, at most two for each split.
+    ``pieces`` is read twice and should be a written table.
+    """
+    order = Window.partitionBy("file").orderBy("block", "starts")
+    parts = F.transform(F.sort_array(F.collect_list(F.struct("block", "starts", "value"))), lambda p: p["value"])
+    whole = F.col("starts") & F.col("ends")
+    cut = (pieces.where(~whole).withColumn("record", F.sum(F.col("starts").cast("int")).over(order))
+           .groupBy("file", "record").agg(F.array_join(parts, "\n").alias("value")))
+    text = F.regexp_replace("value", r"\r\z", "")
+    return (pieces.where(whole).select("value").unionByName(cut.select("value"))
+            .select(text.alias("value")).where(F.col("value") != "")
+            .select(split_fields(F.col("value")).alias("fields"))
+            .select(*[F.get("fields", i).alias(name) for i, name in enumerate(columns)]))

@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.functions.lenient import leading_id, leading_int32, leading_money, truncated_text
+from shopfloor.functions.lenient import leading_date, leading_id, leading_int32, leading_money, truncated_text
 from shopfloor.functions.parsing import (BIRTHDATE_LAYOUTS, ORDER_DATE_LAYOUTS, parse_date,
                                          parse_id, parse_money, parse_int32, parse_zip)
+from shopfloor.plans.lenient_load import lenient_order_columns
 from shopfloor.sources.csvtext import split_fields, stage_records
 
 
@@ -152,3 +153,19 @@ def test_csv_lines_keep_inner_line_breaks(spark):
     got = stage_records(spark.createDataFrame(lines, "file string, line_no long, line string"), ["a", "b"])
     assert {r.line_no: (r.a, r.b) for r in got.collect()} == {
         2: ("x", "y\r"), 3: ("a b\rc", "d\u2028"), 4: ("x", "y\n")}
+
+
+def test_leading_date_keeps_partial_dates(spark):
+    cases = {"2023-00-15": "2023-00-15", "2022-02-29": None, "2024-02-29 10:00:00": "2024-02-29", " 7/4/21x": "2021-07-04",
+             "0/0/99": "1999-00-00", "2023-13-00": None, "2023-00-32": None, "2023-04-31": None, "1/2/2024 9": "2024-01-02",
+             "0000-00-00": None, "0000-00-00 00:00:00": None, "0000-05-03": None, "": None, None: None, "soon": None,
+             "2023-1-155": "2023-01-15", "31/12/2023": None, "123-1-5": None, "69-12-31": "2069-12-31"}
+    table = spark.createDataFrame([(c,) for c in cases], "t string").withColumn("d", leading_date("t"))
+    assert {r.t: r.d for r in table.collect()} == cases
+
+
+def test_orders_of_a_load_that_never_refuses(spark):
+    rows = [("12abc", "x", "2023-00-15", "CANCELLED "), ("", "7.0", None, "0000-00-00"), ("0", None, "n/a", "3/0/2024")]
+    feed = spark.createDataFrame(rows, "oid string, cid string, ordered string, shipped string")
+    assert [tuple(r) for r in feed.select(*lenient_order_columns()).collect()] == [
+        (12, "2023-00-15", None, 0), (None, "0000-00-00", None, 7), (0, "0000-00-00", "2024-03-00", 0)]
