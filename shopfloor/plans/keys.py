@@ -20,6 +20,7 @@ need to know when lines or orders referring to them disappear, then cities.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from functools import reduce
 
 import pandas as pd
@@ -108,7 +109,8 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     Key rows carry whether the key is present at the start, and for the row
     there (its identity) whether it has references that never go away
     (``perm``) and when its last disappearing reference goes (``last_ref``).
-    Numbers come as text, because pandas would round nullable ones.
+    Numbers come as text, because pandas would round nullable ones.  A delete
+    that is ``blocked`` is refused; an outcome other than missing names its row.
     """
     entity = pdf["entity"].iloc[0]
     keys = pdf[pdf["kind"] == "key"]
@@ -126,12 +128,12 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
         request_id = int(r.request_id)
         old = int(r.old) if r.old is not None else None
         new = int(r.new) if r.new is not None else None
-        if old is None or old not in at:
+        ident = at.get(old)
+        if ident is None:
             outcome = "missing"
         elif r.action == "delete":
-            ident = at[old]
             lr = last_ref.get(ident)
-            if perm.get(ident) or (lr is not None and lr > request_id):
+            if (r.blocked is not None and bool(r.blocked)) or perm.get(ident) or (lr is not None and lr > request_id):
                 outcome = "refused"
             else:
                 outcome = "applied"
@@ -142,12 +144,11 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
                 outcome = "collision"
             else:
                 outcome = "applied"
-                ident = at.pop(old)
-                at[new] = ident
+                at[new] = at.pop(old)
                 hops[ident] = hops.get(ident, 0) + 1
         else:
             outcome = "ignored"
-        out.append(("request", entity, request_id, outcome, None, None, None, None))
+        out.append(("request", entity, request_id, outcome, ident, None, None, None))
     final = {ident: key for key, ident in at.items()}
     for ident in set(hops) | set(deleted):
         out.append(("row", entity, None, None, ident, final.get(ident), deleted.get(ident),
@@ -159,10 +160,13 @@ def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
 def replay_entity(reqs: DataFrame, keys_now: DataFrame, refs: DataFrame | None) -> DataFrame:
     """Replay one entity's requests in order, component by component.
 
-    ``reqs``: request_id, entity, action, old, new.  ``keys_now``: (entity, key)
+    ``reqs``: request_id, entity, action, old, new, and perhaps ``blocked`` for
+    deletes that something outside refuses.  ``keys_now``: (entity, key)
     of the rows present at the start.  ``refs``: (entity, key, perm, last_ref)
     for rows with references, or None.  Returns replay rows (see ``_REPLAY_SCHEMA``).
     """
+    if "blocked" not in reqs.columns:
+        reqs = reqs.withColumn("blocked", F.lit(False))
     edges = reqs.select(F.col("entity").alias("g"), F.col("old").alias("src"),
                         F.coalesce("new", "old").alias("dst")).where(F.col("src").isNotNull())
     comp = connected_components(edges)
@@ -179,11 +183,12 @@ def replay_entity(reqs: DataFrame, keys_now: DataFrame, refs: DataFrame | None)
         F.lit("key").alias("kind"), "entity", "component", F.lit(None).cast("bigint").alias("request_id"),
         F.lit(None).cast("string").alias("action"), F.lit(None).cast("bigint").alias("old"),
         F.lit(None).cast("bigint").alias("new"), "key",
-        F.coalesce("present", F.lit(False)).alias("present"), "perm", "last_ref")
+        F.coalesce("present", F.lit(False)).alias("present"), "perm", "last_ref",
+        F.lit(None).cast("boolean").alias("blocked"))
     req_rows = keyed.select(
         F.lit("req").alias("kind"), "entity", "component", "request_id", "action", "old", "new",
         F.lit(None).cast("bigint").alias("key"), F.lit(None).cast("boolean").alias("present"),
-        F.lit(None).cast("boolean").alias("perm"), F.lit(None).cast("bigint").alias("last_ref"))
+        F.lit(None).cast("boolean").alias("perm"), F.lit(None).cast("bigint").alias("last_ref"), "blocked")
     rows = key_rows.unionByName(req_rows)
     exact = {c: F.col(c).cast("string") for c in ("request_id", "old", "new", "key", "last_ref")}
     return rows.withColumns(exact).groupBy("entity", "component") \
@@ -197,11 +202,14 @@ def _ref_summary(child_refs: DataFrame) -> DataFrame:
         F.max("removed_at").alias("last_ref"))
 
 
-def replay_requests(t: Tables, requests: DataFrame, actions: tuple[str, ...]) -> dict[str, DataFrame]:
+def replay_requests(t: Tables, requests: DataFrame, actions: tuple[str, ...],
+                    replay_products: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """Replay the queue (only ``actions``) in order; replay rows per entity.
 
     Orders go first; products then learn when their lines vanish with deleted
     orders, customers when their orders do, and cities when their customers do.
+    Where lines also change otherwise, ``replay_products`` gives the products'
+    rows from those of the orders.
     """
     reqs = parsed_requests(requests).where(F.col("action").isin(*actions))
     keys_now = entity_keys(t)
@@ -218,7 +226,7 @@ def replay_requests(t: Tables, requests: DataFrame, actions: tuple[str, ...]) ->
         .select(F.col("identity").alias("order_id"), F.col("deleted_at").alias("removed_at"))
     line_refs = t.orderline.select("order_id", "product_id").join(order_gone, "order_id", "left") \
         .select(F.lit("product").alias("entity"), F.col("product_id").alias("key"), "removed_at")
-    out["product"] = run("product", _ref_summary(line_refs))
+    out["product"] = replay_products(out["order"]) if replay_products else run("product", _ref_summary(line_refs))
     order_refs = t.order.select(F.col("id").alias("order_id"), "customer_id") \
         .join(order_gone, "order_id", "left") \
         .select(F.lit("customer").alias("entity"), F.col("customer_id").alias("key"), "removed_at")
@@ -265,7 +273,7 @@ def apply_replay(t: Tables, replayed: dict[str, DataFrame],
             "PriceHistory": renamed(history, "product_id", "product", drop_deleted=True)}
 
 
-def _publish(wh: Warehouse, frames: dict[str, DataFrame]) -> None:
+def publish_tables(wh: Warehouse, frames: dict[str, DataFrame]) -> None:
     wh.commit({name: wh.stage(name, df.select(*TABLES[name].columns),
                               sort_within=list(TABLES[name].key))
                for name, df in frames.items()})
@@ -275,7 +283,7 @@ def apply_queue(wh: Warehouse, requests: DataFrame) -> dict[str, DataFrame]:
     """Apply all requests in order and publish every changed table together; the replay rows."""
     t = tables_of(wh)
     replayed = replay_requests(t, requests, ("delete", "rekey"))
-    _publish(wh, apply_replay(t, replayed, read_table(wh, "PriceHistory")))
+    publish_tables(wh, apply_replay(t, replayed, read_table(wh, "PriceHistory")))
     return replayed
 
 
@@ -350,7 +358,7 @@ def update_key_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     t = tables_of(wh)
     reqs = _requests(spark, source_dir)
     replayed = replay_requests(t, reqs, ("rekey",))
-    _publish(wh, apply_replay(t, replayed, read_table(wh, "PriceHistory")))
+    publish_tables(wh, apply_replay(t, replayed, read_table(wh, "PriceHistory")))
     parsed = parsed_requests(reqs).where(F.col("action") == "rekey")
     return parsed.join(_outcomes(replayed).drop("entity"), "request_id").select(
         "request_id", "entity", key_text("old").alias("old_key"), key_text("new").alias("new_key"),
