@@ -43,8 +43,9 @@ def map_columns(df: DataFrame, mapping: dict[str, Column]) -> DataFrame:
 # -- loading steps ----------------------------------------------------------
 
 def csv_column_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product records with stock captured into its column on the way in (an identity)."""
-    return map_columns(read_feed(spark, source_dir, PRODUCT_FEED), {"qoh": F.col("qoh")})
+    """Product records whose price is captured as text and assigned without ``$`` and thousands commas."""
+    return map_columns(read_feed(spark, source_dir, PRODUCT_FEED),
+                       {"price": F.translate(clean_text("price"), "$,", "")})
 
 
 def filter_non_blank(spark: SparkSession, source_dir: str) -> DataFrame:

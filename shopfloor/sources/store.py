@@ -22,12 +22,17 @@ _LOG = "_log"
 _HINT = "_latest"
 
 
+class ConflictingCommit(RuntimeError):
+    """Another job has published a table that this commit would replace."""
+
+
 class Warehouse:
     """A folder of versioned tables plus its manifest log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: dict[str, list[str]] = {}  # the folders of each table when last read
 
     # -- reading ---------------------------------------------------------
     def _log_numbers(self) -> list[int]:
@@ -74,8 +79,8 @@ class Warehouse:
         tables = self.manifest()["tables"]
         if table not in tables:
             raise KeyError(f"{table} is not published in {self.root}")
-        value = tables[table]
-        return list(value) if isinstance(value, list) else [value]
+        self._seen[table] = _as_list(tables[table])
+        return list(self._seen[table])
 
     def read(self, table: str) -> DataFrame:
         # Folders are read as they are; no partition columns are inferred from their names.
@@ -123,9 +128,17 @@ class Warehouse:
         return out
 
     def commit(self, staged: dict[str, str | list[str]], meta: dict | None = None) -> int:
-        """Publish staged versions together; returns the new manifest number."""
+        """Publish staged versions together; returns the new manifest number.
+
+        Fails with ``ConflictingCommit`` when another job has published a table
+        since this warehouse last read it: the new version would undo that job.
+        """
         while True:
             current = self.manifest()
+            for table in staged:
+                now = _as_list(current["tables"].get(table, []))
+                if self._seen.get(table, now) != now:
+                    raise ConflictingCommit(f"{table} in {self.root} has changed since it was read")
             tables = {**current["tables"], **staged}
             merged_meta = _merge(current.get("meta", {}), meta or {})
             number = current["number"] + 1
@@ -133,6 +146,7 @@ class Warehouse:
                               sort_keys=True)
             if fs.write_text_once(self.spark, self._log_path(number), body):
                 fs.write_text_replace(self.spark, f"{self.root}/{_LOG}/{_HINT}", str(number))
+                self._seen.update({table: _as_list(paths) for table, paths in staged.items()})
                 return number
 
     def publish(self, frames: dict[str, DataFrame], meta: dict | None = None,
@@ -153,6 +167,10 @@ class Warehouse:
         return child
 
 
+def _as_list(paths: str | list[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
 def _merge(old: dict, new: dict) -> dict:
     out = dict(old)
     for key, value in new.items():

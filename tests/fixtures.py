@@ -43,6 +43,22 @@ def write_golden(folder: str) -> str:
     return folder
 
 
+def write_faulty(folder: str) -> str:
+    """Feeds in which each kind of fault occurs once or twice (made up, like all records here)."""
+    os.makedirs(folder, exist_ok=True)
+    _write(folder, "customer_feed", ["id", "fn", "ln", "ct", "st", "zp", "s1", "s2", "em", "bd"], [
+        ("2", "Ana", "Ruiz", "Holtsville", "NY", "501", "1 Elm St", "", "ana@example.com", "3/7/1990"),
+        ("2", "Ana", "Ruiz", "Holtsville", "NY", "501", "9 Ash Rd", "", "ana@example.com", "unknown"),
+        ("3", "Bo", "C" * 31, "Austin", "TX", " ", "2 Oak Ave", None, None, ""),
+    ])
+    _write(folder, "product_feed", ["id", "name", "price", "qoh"], [
+        ("1", "Desk", "$1,200.50", "5"), ("1", "Desk", "TBD", "5"), ("2", "Lamp", "$19.99", "7 units")])
+    _write(folder, "order_feed", ["oid", "cid", "ordered", "shipped"], [
+        ("100", "2", "2024-01-05", "Cancelled"), ("101", "99", "2022-02-29", None)])
+    _write(folder, "orderline_feed", ["oid", "pid"], [("100", "1"), ("100", "77"), ("100", "077"), ("88", "1")])
+    return folder
+
+
 CHANGE_TYPES = [pa.int64(), pa.timestamp("us", tz="UTC"), STR, pa.int64(), pa.int64(), pa.int32(),
                 pa.timestamp("us", tz="UTC")]
 CHANGE_COLUMNS = ["seq", "ts", "op", "order_id", "product_id", "quantity", "received_at"]
