@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import read_table, written
+from shopfloor.llm.tables import numbered, read_table, written
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -97,9 +97,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text a kept row has too."""
-    copies = duplicate_groups(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of equal texts, as ``duplicate_groups`` chooses it.
+
+    Rows are told apart by more than their id, which may be NULL or repeat.
+    """
+    rows = numbered(docs, id_col, text_col)
+    groups = duplicate_groups(rows.select(F.struct("id", "row").alias("key"), "text"), "key", "text")
+    copies = groups.where(~F.col("kept")).select("key.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -206,8 +206,14 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
 
 def drop_undetermined(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the texts that are in no language, and with the predicted language as theirs."""
+    """``docs`` without the texts that are in no language, and with the predicted language as theirs.
+
+    Where no row names a language there is none to learn: texts without a letter
+    go, and the others stay as they are.  NULL and repeated ids don't matter.
+    """
     model = train_on(docs, text_col, lang_col)
+    if model is None:
+        return docs.where(F.regexp_like(text_col, F.lit(r"\p{L}")))
     found = docs.select(F.struct(*docs.columns).alias("row"), language_of(F.col(text_col), model).alias("found"))
     return found.where(F.col("found.lang_pred") != UNDETERMINED).select(*[
         F.col("found.lang_pred" if name == lang_col else f"row.{name}").alias(name) for name in docs.columns])

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import read_table, written
+from shopfloor.llm.tables import numbered, read_table, written
 from shopfloor.operators.components import connected_components
 from shopfloor.session import shared_dir
 
@@ -212,10 +212,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with one row, that of the smallest id, of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, max_distance)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates, that of the smallest id.
+
+    Rows are told apart by more than their id, which may be NULL (then others go first) or repeat.
+    """
+    rows = numbered(docs, id_col, text_col)
+    groups = near_duplicate_groups(rows.select("row", "text"), "row", "text", shingle, max_distance)
+    first = F.min(F.struct(F.col("id").isNull(), F.col("id"), F.col("row")))["row"]
+    kept = rows.select("id", "row").join(groups, "row").groupBy("component_id").agg(first.alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.session import shared_dir
 
@@ -26,3 +27,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc, id, text, row): ``docs`` as structs, with a number of its own for each row, as a written table.
+
+    Ids may be NULL or repeat, so rows that are to be dropped are told by their number.
+    """
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    rows = written(docs.select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    return rows.select("doc", F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"), "row")

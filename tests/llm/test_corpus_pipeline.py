@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from shopfloor.llm import exact_dedup, language_id, simhash, substring_dedup
 
 
 def test_stages_take_effect(docs, spark, tmp_path):
@@ -27,3 +28,33 @@ def test_stages_take_effect(docs, spark, tmp_path):
     assert len({r.doc_id: r.text for r in kept.collect()}[5].split()) == 90
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {0, 4, 5, 6} and all(len(r.ids) == 4 * r.length for r in packed)
+
+
+def test_rows_with_missing_and_repeated_ids(docs, spark):
+    """Rows are dropped one by one, never with another row of the same id."""
+    prose = " ".join(f"word{i}" for i in range(3000))  # made up
+    rows = [(1, prose), (1, "another text"), (2, prose), (None, prose), (None, prose), (3, "third"), (3, "third")]
+    for stage, near in ((exact_dedup.drop_exact_copies, False), (simhash.drop_near_copies, True)):
+        table = docs(rows + [(None, prose + " end")] * near).selectExpr("*", "'clash' AS row", "'clash' AS _id")
+        kept = stage(table)
+        assert kept.columns == table.columns
+        assert sorted(r.text for r in kept.collect()) == ["another text", "third", prose]
+
+
+def test_documents_without_language_labels_stay(docs):
+    kept = language_id.drop_undetermined(docs(["some text", "12 34", None, ""]))
+    assert [r.text for r in kept.collect()] == ["some text"]
+
+
+def test_passages_are_cut_beside_clashing_columns(docs):
+    passage = " ".join(f"word{i}" for i in range(60))
+    table = docs([passage + " one", "two " + passage, None]).selectExpr("*", "'clash' AS _id", "'clash' AS spans")
+    kept = substring_dedup.cut_shared_passages(table)
+    assert kept.columns == table.columns and sorted(str(r.text).strip() for r in kept.collect()) == [
+        "None", "two", passage + " one"]
+
+
+def test_empty_table(docs, spark):
+    table = docs([]).select("doc_id", "text", "lang", "source", "n_chars")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, table, "").count() == 0
