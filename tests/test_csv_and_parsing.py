@@ -156,8 +156,9 @@ def test_csv_lines_keep_inner_line_breaks(spark):
 
 
 def test_leading_date_keeps_partial_dates(spark):
-    cases = {"2023-00-15": "2023-00-15", "2022-02-29": None, "2024-02-29 10:00:00": "2024-02-29", " 7/4/21x": "2021-07-04",
-             "0/0/99": "1999-00-00", "2023-13-00": None, "2023-00-32": None, "2023-04-31": None, "1/2/2024 9": "2024-01-02",
+    cases = {"2023-00-15": "2023-00-15", "2022-02-29": None, "2024-02-29 10:00:00": "2024-02-29",
+             " 7/4/21x": "2021-07-04", "0/0/99": "1999-00-00", "2023-13-00": None, "2023-00-32": None,
+             "2023-04-31": None, "1/2/2024 9": "2024-01-02",
              "0000-00-00": None, "0000-00-00 00:00:00": None, "0000-05-03": None, "": None, None: None, "soon": None,
              "2023-1-155": "2023-01-15", "31/12/2023": None, "123-1-5": None, "69-12-31": "2069-12-31"}
     table = spark.createDataFrame([(c,) for c in cases], "t string").withColumn("d", leading_date("t"))

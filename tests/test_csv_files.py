@@ -19,7 +19,8 @@ def quoted(value):
 @pytest.mark.parametrize("split", ["40b", "700b", "128m"])
 def test_records_equal_those_written(spark, tmp_path, split):
     rng = random.Random(5)
-    values = [None, "", " ", "plain", "a,b", 'say "hi"', "two\nlines", "\n\n\n", "\\N", "x\r", "é" * 30, '"', "\n,\n" * 40]
+    values = [None, "", " ", "plain", "a,b", 'say "hi"', "two\nlines", "\n\n\n", "\\N", "x\r", "é" * 30, '"',
+              "\n,\n" * 40]
     rows = [tuple(rng.choice(values) for _ in range(3)) + (str(i),) for i in range(600)]
     for part in range(2):
         lines = ['id,"a\nb",c,d'] + [",".join(map(quoted, row)) for row in rows[part::2]]

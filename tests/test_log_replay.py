@@ -51,7 +51,8 @@ def simulate(tables, logs):
     rows = {name: {r[:2] if name == "Orderline" else int(r[0]): list(r) for r in tables[name]} for name in tables}
     children = {"city": ("City", "Customer", 8), "customer": ("Customer", "Order", 3),
                 "product": ("Product", "Orderline", 1), "order": ("Order", "Orderline", 0)}
-    events = sorted({(e[1], rank, e[0]): (name, e) for rank, (name, log) in enumerate(logs.items()) for e in log}.items())
+    events = sorted({(e[1], rank, e[0]): (name, e)
+                     for rank, (name, log) in enumerate(logs.items()) for e in log}.items())
     for _, (name, e) in events:
         lines, products, history = rows["Orderline"], rows["Product"], rows["PriceHistory"]
         if name == ORDERLINE_CHANGES:
