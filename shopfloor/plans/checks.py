@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.lenient import leading_id, leading_int32, leading_money, truncated_text
@@ -103,11 +103,11 @@ def _domain_rules(spark: SparkSession, source_dir: str) -> list[DataFrame]:
 
 
 def strict_load_violations(t: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rule, rows) for every rule a strict load would break.
+    """(table_name, rule, rows) for every key or reference that a strict load would break.
 
     duplicate_key counts rows whose non-NULL key is held by several rows (exact
-    repeats included); null_value counts rows with a NULL key or required
-    column; orphan counts rows with a non-NULL reference that has no parent.
+    repeats included); orphan counts rows with a non-NULL reference that has no
+    parent.
     """
     parts = []
     for name, key in (("City", "zip"), ("Customer", "id"), ("Product", "id"), ("Order", "id")):
@@ -115,13 +115,6 @@ def strict_load_violations(t: dict[str, DataFrame]) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
         parts.append(dup.select(F.lit(name).alias("table_name"),
                                 F.lit("duplicate_key").alias("rule"), F.col("n").alias("rows")))
-    for name in ("Customer", "Product", "Order"):
-        missing = F.lit(False)
-        for c in ("id",) + LOAD_REQUIRED[name]:
-            missing = missing | F.col(c).isNull()
-        parts.append(t[name].where(missing).select(
-            F.lit(name).alias("table_name"), F.lit("null_value").alias("rule"),
-            F.lit(1).cast("bigint").alias("rows")))
     for child, col, parent, pkey in FOREIGN_KEYS:
         if child == "Orderline":
             continue
@@ -144,18 +137,30 @@ def run_strict_load(spark: SparkSession, source_dir: str, wh: Warehouse) -> list
     """Load the feeds without repair; publish the six tables only if no rule is broken.
 
     The parsed tables are written once as unpublished versions and checked from
-    there.  When a rule is broken nothing is published and those versions are
-    removed; otherwise one manifest publishes all six.  Returns the violations.
+    there; rows with a NULL key or required column (null_value) are counted while
+    they are written.  When a rule is broken nothing is published and those
+    versions are removed; otherwise one manifest publishes all six.  Returns the
+    violations.
     """
+    counts = {name: Observation(f"incomplete {name}") for name in LOAD_REQUIRED}
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        if name not in counts:
+            return df
+        missing = reduce(Column.__or__, [F.col(c).isNull() for c in ("id", *LOAD_REQUIRED[name])])
+        return df.observe(counts[name], F.count_if(missing).alias("rows"))
+
     def stage(name: str, df: DataFrame):
         spec = TABLES[name]
-        return lambda: wh.stage(name, df.select(*spec.columns), sort_within=list(spec.key))
+        return lambda: wh.stage(name, counted(name, df.select(*spec.columns)), sort_within=list(spec.key))
 
     tasks = {name: stage(name, df) for name, df in parsed_tables(spark, source_dir).items()}
     tasks["PriceHistory"] = stage("PriceHistory", spark.createDataFrame([], PRICE_HISTORY.schema))
     staged = run_together(tasks)
     written = {name: spark.read.parquet(path) for name, path in staged.items()}
-    violations = strict_load_violations(written).orderBy("table_name", "rule").collect()
+    broken = [tuple(row) for row in strict_load_violations(written).collect()]  # a few for each table
+    broken += [(name, "null_value", count.get["rows"]) for name, count in counts.items()]
+    violations = sorted(row for row in broken if row[2])
     if violations:
         for path in staged.values():
             fs.delete_tree(spark, path)

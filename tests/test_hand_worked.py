@@ -9,7 +9,8 @@ from decimal import Decimal
 import pytest
 
 from fixtures import _write, at, write_changes, write_faulty, write_golden
-from shopfloor.model import TABLES
+from shopfloor.model import (CUSTOMER_FEED_COLUMNS, ORDER_FEED_COLUMNS, ORDERLINE_FEED_COLUMNS,
+                             PRODUCT_FEED_COLUMNS, TABLES)
 from shopfloor.plans import blocks, checks, delivery, reports, runs
 from shopfloor.plans.load import fresh_warehouse
 from shopfloor.sources.store import ConflictingCommit, Warehouse
@@ -134,3 +135,11 @@ def test_a_commit_does_not_undo_another(spark, tmp_path):
         second.publish({"A": grown})
     second.publish({"B": spark.range(3)})
     assert (first.read("A").count(), first.read("B").count()) == (2, 3)
+
+
+def test_strict_load_of_empty_feeds(spark, tmp_path):
+    for name, columns in (("customer_feed", CUSTOMER_FEED_COLUMNS), ("product_feed", PRODUCT_FEED_COLUMNS),
+                          ("order_feed", ORDER_FEED_COLUMNS), ("orderline_feed", ORDERLINE_FEED_COLUMNS)):
+        _write(str(tmp_path), name, columns, [])
+    wh = fresh_warehouse(spark, "strict-test")
+    assert checks.run_strict_load(spark, str(tmp_path), wh) == [] and wh.read("Order").isEmpty()
