@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.session import shared_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder."""
@@ -21,11 +23,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     This cuts lineage in a way that survives lost executors, keeps work that
     several later steps need from being repeated, and gives the planner real
     sizes to choose joins by.  Each call writes to a folder of its own, which
-    stays until the owner of the shared folder clears it.
+    stays until the owner of the shared folder clears it.  Shuffle files of the
+    write are freed when it ends, as nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(FREE_SHUFFLES) if before is None else spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
