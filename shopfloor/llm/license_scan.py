@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from bisect import bisect_right
+from collections import Counter, OrderedDict, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -95,21 +96,27 @@ class Scanner:
         self.marks = {max(bigram, key=len) for (_, own), (low, _) in zip(self.templates, self.sizes)
                       for bigram in sorted(own, key=lambda b: (-max(map(len, b)), b))[:len(own) - math.ceil(low) + 1]}
 
-    def stretches(self, found: list[tuple[str, str]], hits: list[int], i: int) -> Iterator[tuple]:
-        """Coefficient and ends of every stretch of bigrams that can pass for template ``i``."""
-        own, (low, high) = self.templates[i][1], self.sizes[i]
-        for k, start in enumerate(hits):
-            seen, agreed, at = set(), 0, start
-            for end in hits[k:]:
-                for bigram in found[at:end + 1]:
-                    if bigram not in seen:
-                        seen.add(bigram)
-                        agreed += bigram in own
-                at = end + 1
-                if len(seen) > high:
-                    break
-                if len(seen) >= low and (dice := 2 * agreed / (len(own) + len(seen))) >= self.least:
-                    yield -dice, -len(own), start, end + 1, self.templates[i][0]
+    def stretches(self, found: list[tuple[str, str]], hits: dict[tuple[str, str], list[int]]) -> Iterator[tuple]:
+        """Coefficient and ends of every stretch of bigrams that can pass for one of its templates.
+
+        ``hits`` has the templates to look for by bigram.  Texts are read backwards,
+        with the bigrams in the order in which they come next.  A stretch that ends
+        with a repeated bigram is no better than one that ends before, so each start
+        takes as long as its template, however often a text repeats itself.
+        """
+        coming: OrderedDict[tuple[str, str], int] = OrderedDict()
+        for start in range(len(found) - 1, -1, -1):
+            coming[found[start]] = start
+            coming.move_to_end(found[start])
+            for i in hits.get(found[start], ()):
+                (name, own), high, agreed = self.templates[i], self.sizes[i][1], 0
+                for seen, bigram in enumerate(reversed(coming), 1):
+                    if seen > high or agreed == len(own):
+                        break
+                    if bigram in own:
+                        agreed += 1
+                        if (dice := 2 * agreed / (len(own) + seen)) >= self.least:
+                            yield -dice, -len(own), start, coming[bigram] + 1, name
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """(licence, coefficient, begin, end) of the notices in ``text``, best first where they overlap."""
@@ -120,16 +127,17 @@ class Scanner:
             return []
         words = list(WORD.finditer(lower))
         found = [(a.group(), b.group()) for a, b in zip(words, words[1:])]
-        hits = defaultdict(list)
-        for at, bigram in enumerate(found):
-            for i in self.by_bigram.get(bigram, ()):
-                hits[i].append(at)
-        passing = sorted(s for i, places in hits.items() if len(places) >= self.sizes[i][0]
-                         for s in self.stretches(found, places, i))
-        taken, notices = [], []
-        for dice, _, start, end, name in passing:
-            if all(end < a or start > b for a, b in taken):
-                taken.append((start, end))
+        counts = Counter(i for bigram in found for i in self.by_bigram.get(bigram, ()))
+        likely = {i for i, count in counts.items() if count >= self.sizes[i][0]}
+        if not likely:
+            return []
+        hits = {bigram: [i for i in own if i in likely] for bigram, own in self.by_bigram.items()}
+        begins, ends, notices = [], [], []  # those taken, in order of the text
+        for dice, _, start, end, name in sorted(self.stretches(found, hits)):
+            at = bisect_right(begins, end)
+            if not at or ends[at - 1] < start:
+                begins.insert(at, start)
+                ends.insert(at, end)
                 notices.append((name, -dice, words[start].start(), words[end].end()))
         return notices
 

@@ -1,4 +1,5 @@
 import random
+import time
 
 from shopfloor.llm.license_scan import TEMPLATES, Scanner, bigrams, find_licenses
 
@@ -49,3 +50,10 @@ def test_relatives_are_told_apart():
     scanner = Scanner(TEMPLATES, 0.8)
     assert {name: [n[0] for n in scanner.scan(f"Some words. {text} More words.")] for name, text in texts.items()} == {
         name: [name] for name in texts}
+
+
+def test_repeated_text_takes_time_in_proportion():
+    scanner, begin = Scanner(TEMPLATES, 0.8), time.monotonic()
+    assert len(scanner.scan("Licensed under the MIT License. " * 30_000)) == 30_000
+    assert scanner.scan("of the " * 150_000 + "license") == []
+    assert time.monotonic() - begin < 60
