@@ -21,14 +21,21 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# Frequent short words of English, German, French and Spanish.  They count as
-# written here or with a capital first letter; text in capitals has none.
+# Frequent short words of English, German, French, Spanish, Italian, Portuguese,
+# Dutch and Indonesian.  They count as written here or with a capital first
+# letter; text in capitals has none.
 STOP_WORDS = (
     "the of and to a in is that it for was on with as be by this are at from "
     "der die und den von zu das mit sich des auf für ist im nicht dem ein eine als "
     "de la le et les en un du une que pour est par qui dans avec sur pas au "
-    "el y los se del las por con no su para es al lo"
+    "el y los se del las por con no su para es al lo "
+    "il di che non sono della un per una con si o do da em um os as que "
+    "het een van op dat niet te zijn yang dan di ini itu dengan untuk dari dalam tidak"
 ).split()
+# Letters of those languages.  Texts with more than a few others are in another
+# language, whose frequent words are not known.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿŒœẞ"
+MAX_OTHER_LETTERS_PERCENT = 1
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,7 @@ class Rule:
 RULES = (
     Rule("word_length", "word_chars", "n_words", low=2.5, high=12.0),
     Rule("symbols", "n_symbols", "n_words", high=0.1),
-    Rule("stop_words", "n_stop_words", "n_words", low=0.02),
+    Rule("stop_words", "n_stop_words", "n_known_words", low=0.02),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.3),
     Rule("cut_lines", "n_cut_lines", "n_lines", high=0.3),
 )
@@ -104,6 +111,10 @@ def measures(text: Column) -> Column:
             "word_chars": F.char_length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(stop_words))),
+            # All words, or none where the text is in a language without stop words here.
+            "n_known_words": F.when(
+                100 * F.regexp_count(text, F.lit(rf"[\p{{L}}&&[^{LETTERS}]]"))
+                <= MAX_OTHER_LETTERS_PERCENT * F.char_length(text), F.size(words)).otherwise(0),
             "n_repeat_words": repeated_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

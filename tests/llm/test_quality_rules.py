@@ -51,3 +51,14 @@ def test_labelled_quality(spark, data_root):
     good = [r.kept for r in judged if r.quality == 1]
     bad = [r.kept for r in judged if r.quality == 0]
     assert sum(good) / len(good) > 0.98 and sum(bad) / len(bad) < 0.4
+
+
+def test_other_languages_do_not_fail_for_their_stop_words(docs):
+    texts = ["Вчера вечером мы долго гуляли вдоль реки и говорили о книгах, которые читали летом. Потом пошёл дождь, "
+             "поэтому все вернулись домой раньше обычного.",
+             "Wczoraj wieczorem długo spacerowaliśmy wzdłuż rzeki, rozmawiając o książkach, które czytaliśmy latem. "
+             "Później zaczęło padać, więc wszyscy wrócili wcześniej niż zwykle.",
+             "cheap tickets hotels flights London Paris Berlin booking offers discount summer winter travel deals online "
+             "city breaks airport parking car hire insurance café"]
+    got = {r.doc_id: r for r in judge_quality(docs(texts)).collect()}
+    assert [got[i].kept for i in range(3)] == [True, True, False] and got[2].failed == ["stop_words"]
