@@ -11,19 +11,20 @@ Judged alone (``delete_restrict``, ``delete_cascade``) each request is a join
 against the published tables.  Applied in order (``update_key_cascade``,
 ``apply_key_requests``) a request's outcome depends on earlier ones, so the
 queue is cut into independent pieces: keys linked by rekeys form connected
-components, each replayed in request order by a small state machine in
-``applyInPandas``.  Entities are replayed parents-last: orders first (their
-deletes never wait on anything), then products and customers, which only
-need to know when lines or orders referring to them disappear, then cities.
+components, each replayed in request order by a small state machine.  A task
+reads its components sorted, one after another.  Entities are replayed
+parents-last: orders first (their deletes never wait on anything), then
+products and customers, which only need to know when lines or orders referring
+to them disappear, then cities.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,76 +102,107 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _REPLAY_SCHEMA = ("kind string, entity string, request_id bigint, outcome string, "
                   "identity bigint, final_key bigint, deleted_at bigint, hops int")
+_REPLAY_INPUT = ["entity", "component", "request_id", "action", "old", "new", "key", "present", "perm", "last_ref",
+                 "blocked"]
 
 
-def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component's requests in order against its keys' starting state.
+class _Component:
+    """The keys of one component while its requests are applied in order.
 
     Key rows carry whether the key is present at the start, and for the row
     there (its identity) whether it has references that never go away
     (``perm``) and when its last disappearing reference goes (``last_ref``).
-    Numbers come as text, because pandas would round nullable ones.  A delete
-    that is ``blocked`` is refused; an outcome other than missing names its row.
+    A delete that is ``blocked`` is refused; an outcome other than missing names its row.
     """
-    entity = pdf["entity"].iloc[0]
-    keys = pdf[pdf["kind"] == "key"]
-    at = {}  # current key -> identity of the row holding it
-    perm, last_ref = {}, {}
-    for k in keys.itertuples(index=False):
-        if k.present:
-            at[int(k.key)] = int(k.key)
-            perm[int(k.key)] = k.perm is not None and bool(k.perm)
-            last_ref[int(k.key)] = int(k.last_ref) if k.last_ref is not None else None
-    hops, deleted = {}, {}
-    out = []
-    reqs = pdf[pdf["kind"] == "req"].sort_values("request_id", key=lambda ids: ids.map(int))
-    for r in reqs.itertuples(index=False):
-        request_id = int(r.request_id)
-        old = int(r.old) if r.old is not None else None
-        new = int(r.new) if r.new is not None else None
+
+    def __init__(self):
+        self.at = {}  # current key -> identity of the row holding it
+        self.refs = {}  # identity -> (perm, last_ref)
+        self.hops, self.deleted = {}, {}
+
+    def add_key(self, key, present, perm, last_ref) -> None:
+        if present:
+            self.at[key] = key
+            self.refs[key] = (perm, last_ref)
+
+    def apply(self, request_id, action, old, new, blocked) -> tuple[str, int | None]:
+        """The request's outcome and the row that it named."""
+        at = self.at
         ident = at.get(old)
         if ident is None:
-            outcome = "missing"
-        elif r.action == "delete":
-            lr = last_ref.get(ident)
-            if (r.blocked is not None and bool(r.blocked)) or perm.get(ident) or (lr is not None and lr > request_id):
-                outcome = "refused"
-            else:
-                outcome = "applied"
-                deleted[ident] = request_id
-                del at[old]
-        elif r.action == "rekey":
+            return "missing", None
+        if action == "delete":
+            perm, last_ref = self.refs[ident]
+            if blocked or perm or (last_ref is not None and last_ref > request_id):
+                return "refused", ident
+            self.deleted[ident] = request_id
+            del at[old]
+            return "applied", ident
+        if action == "rekey":
             if new is None or new in at:
-                outcome = "collision"
+                return "collision", ident
+            at[new] = at.pop(old)
+            self.hops[ident] = self.hops.get(ident, 0) + 1
+            return "applied", ident
+        return "ignored", ident
+
+    def changed_rows(self, entity: str) -> list[tuple]:
+        final = {ident: key for key, ident in self.at.items() if ident in self.hops}
+        return [("row", entity, None, None, ident, final.get(ident), self.deleted.get(ident), self.hops.get(ident, 0))
+                for ident in self.hops.keys() | self.deleted.keys()]
+
+
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay components one after another; each one's keys come first, then its requests in order."""
+    schema = pa.schema([("kind", pa.string()), ("entity", pa.string()), ("request_id", pa.int64()),
+                        ("outcome", pa.string()), ("identity", pa.int64()), ("final_key", pa.int64()),
+                        ("deleted_at", pa.int64()), ("hops", pa.int32())])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
+
+    current, state = None, _Component()
+    for batch in batches:
+        out = []
+        for entity, component, request_id, action, old, new, key, present, perm, last_ref, blocked in zip(
+                *[column.to_pylist() for column in batch.columns]):
+            if (entity, component) != current:
+                if current:
+                    out += state.changed_rows(current[0])
+                current, state = (entity, component), _Component()
+            if request_id is None:
+                state.add_key(key, present, perm, last_ref)
             else:
-                outcome = "applied"
-                at[new] = at.pop(old)
-                hops[ident] = hops.get(ident, 0) + 1
-        else:
-            outcome = "ignored"
-        out.append(("request", entity, request_id, outcome, ident, None, None, None))
-    final = {ident: key for key, ident in at.items()}
-    for ident in set(hops) | set(deleted):
-        out.append(("row", entity, None, None, ident, final.get(ident), deleted.get(ident),
-                    hops.get(ident, 0)))
-    return pd.DataFrame(out, columns=["kind", "entity", "request_id", "outcome", "identity",
-                                      "final_key", "deleted_at", "hops"], dtype=object)
-
-
-def replay_entity(reqs: DataFrame, keys_now: DataFrame, refs: DataFrame | None) -> DataFrame:
+                outcome, ident = state.apply(request_id, action, old, new, blocked)
+                out.append(("request", entity, request_id, outcome, ident, None, None, None))
+        if out:
+            yield batch_of(out)
+    if current and (rows := state.changed_rows(current[0])):
+        yield batch_of(rows)
+
+
+def key_components(reqs: DataFrame) -> DataFrame:
+    """(entity, key, component): the keys that requests name, linked where a rekey leads from one to another."""
+    edges = reqs.select(F.col("entity").alias("g"), F.col("old").alias("src"),
+                        F.coalesce("new", "old").alias("dst")).where(F.col("src").isNotNull())
+    return connected_components(edges).select(F.col("g").alias("entity"), F.col("vertex").alias("key"), "component")
+
+
+def replay_entity(reqs: DataFrame, keys_now: DataFrame, refs: DataFrame | None,
+                  comp: DataFrame | None = None) -> DataFrame:
     """Replay one entity's requests in order, component by component.
 
     ``reqs``: request_id, entity, action, old, new, and perhaps ``blocked`` for
     deletes that something outside refuses.  ``keys_now``: (entity, key)
     of the rows present at the start.  ``refs``: (entity, key, perm, last_ref)
-    for rows with references, or None.  Returns replay rows (see ``_REPLAY_SCHEMA``).
+    for rows with references, or None.  ``comp``: the requests' ``key_components``,
+    where they are known already.  Returns replay rows (see ``_REPLAY_SCHEMA``).
     """
     if "blocked" not in reqs.columns:
         reqs = reqs.withColumn("blocked", F.lit(False))
-    edges = reqs.select(F.col("entity").alias("g"), F.col("old").alias("src"),
-                        F.coalesce("new", "old").alias("dst")).where(F.col("src").isNotNull())
-    comp = connected_components(edges)
-    comp = comp.select(F.col("g").alias("entity"), F.col("vertex").alias("key"), "component")
+    if comp is None:
+        comp = key_components(reqs)
     keyed = reqs.join(comp.withColumnRenamed("key", "old"), ["entity", "old"], "left")
     keyed = keyed.withColumn("component", F.coalesce("component", -F.col("request_id") - 1))
     mentioned = comp.join(keys_now.withColumn("present", F.lit(True)), ["entity", "key"], "left")
@@ -179,20 +211,13 @@ def replay_entity(reqs: DataFrame, keys_now: DataFrame, refs: DataFrame | None)
     else:
         mentioned = mentioned.withColumn("perm", F.lit(None).cast("boolean")) \
             .withColumn("last_ref", F.lit(None).cast("bigint"))
-    key_rows = mentioned.select(
-        F.lit("key").alias("kind"), "entity", "component", F.lit(None).cast("bigint").alias("request_id"),
-        F.lit(None).cast("string").alias("action"), F.lit(None).cast("bigint").alias("old"),
-        F.lit(None).cast("bigint").alias("new"), "key",
-        F.coalesce("present", F.lit(False)).alias("present"), "perm", "last_ref",
-        F.lit(None).cast("boolean").alias("blocked"))
-    req_rows = keyed.select(
-        F.lit("req").alias("kind"), "entity", "component", "request_id", "action", "old", "new",
-        F.lit(None).cast("bigint").alias("key"), F.lit(None).cast("boolean").alias("present"),
-        F.lit(None).cast("boolean").alias("perm"), F.lit(None).cast("bigint").alias("last_ref"), "blocked")
-    rows = key_rows.unionByName(req_rows)
-    exact = {c: F.col(c).cast("string") for c in ("request_id", "old", "new", "key", "last_ref")}
-    return rows.withColumns(exact).groupBy("entity", "component") \
-        .applyInPandas(_replay, _REPLAY_SCHEMA)
+    rows = mentioned.select("entity", "component", "key", F.coalesce("present", F.lit(False)).alias("present"),
+                            "perm", "last_ref").unionByName(
+        keyed.select("entity", "component", "request_id", "action", "old", "new", "blocked"), allowMissingColumns=True)
+    # Most components hold one request, so a task replays many of them in one go.
+    return (rows.select(*_REPLAY_INPUT).repartition("entity", "component")
+            .sortWithinPartitions("entity", "component", F.asc_nulls_first("request_id"))
+            .mapInArrow(_replay, _REPLAY_SCHEMA))
 
 
 def _ref_summary(child_refs: DataFrame) -> DataFrame:

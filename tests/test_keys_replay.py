@@ -6,6 +6,7 @@ import json
 import os
 import re
 
+import pyarrow as pa
 import pytest
 
 from shopfloor.plans import keys, prices
@@ -200,3 +201,27 @@ def test_long_keys_stay_exact(spark):
         1: "applied", 2: "collision", 3: "applied"}
     assert {(r.identity, r.final_key, r.deleted_at) for r in rows if r.kind == "row"} == {
         (base + 3, base + 5, None), (base + 4, None, 3)}
+
+
+def test_one_task_replays_many_components():
+    """Components follow one another in a task's batches, and one may go on in the next batch."""
+    def batch(*rows):
+        return pa.RecordBatch.from_pylist([dict(zip(keys._REPLAY_INPUT, row)) for row in rows], schema=pa.schema(
+            [(c, pa.string() if c in ("entity", "action") else pa.bool_() if c in ("present", "perm", "blocked")
+              else pa.int64()) for c in keys._REPLAY_INPUT]))
+
+    def key(component, key, perm=None):
+        return "order", component, None, None, None, None, key, True, perm, None, None
+
+    def request(component, request_id, action, old, new=None):
+        return "order", component, request_id, action, old, new, None, None, None, None, False
+
+    batches = [batch(key(1, 1), request(1, 5, "rekey", 1, 2)),
+               batch(request(1, 9, "rekey", 2, 3), key(7, 7, True), request(7, 6, "delete", 7), key(8, 8)),
+               batch(request(8, 4, "delete", 8), request(8, 8, "delete", 8))]
+    out = [tuple(row.values()) for b in keys._replay(iter(batches)) for row in b.to_pylist()]
+    assert sorted(out, key=str) == sorted([
+        ("request", "order", 5, "applied", 1, None, None, None), ("request", "order", 9, "applied", 1, None, None, None),
+        ("row", "order", None, None, 1, 3, None, 2), ("request", "order", 6, "refused", 7, None, None, None),
+        ("request", "order", 4, "applied", 8, None, None, None), ("request", "order", 8, "missing", None, None, None, None),
+        ("row", "order", None, None, 8, None, 4, 0)], key=str)
