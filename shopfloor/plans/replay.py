@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from shopfloor.functions.formatting import json_doc
 from shopfloor.operators.sequence import drop_copies
 from shopfloor.plans.changes import LINE_KEY
-from shopfloor.plans.keys import (apply_replay, entity_keys, parsed_requests, publish_tables, replay_entity,
-                                  replay_requests, table_documents)
+from shopfloor.plans.keys import (apply_replay, entity_keys, key_components, parsed_requests, publish_tables,
+                                  replay_entity, replay_requests, table_documents)
 from shopfloor.plans.load import working_copy
 from shopfloor.plans.prices import new_prices, price_changes
 from shopfloor.plans.tables import Tables, read_table, tables_of
@@ -92,17 +92,19 @@ def replay_logs(wh: Warehouse, changes: DataFrame, updates: DataFrame, requests:
         queue = parsed_requests(requests).where(
             (F.col("entity") == "product") & F.col("action").isin("delete", "rekey"))
         keys = entity_keys(t).where(F.col("entity") == "product")
-        blocked = queue.select("request_id").limit(0)
+        comp = key_components(queue)
+        blocked = queue.where(F.col("action") == "delete").select("request_id").checkpoint()
         while True:
             flagged = queue.join(blocked.withColumn("blocked", F.lit(True)), "request_id", "left")
-            products = replay_entity(flagged, keys, None).checkpoint()
+            products = replay_entity(flagged, keys, None, comp).checkpoint()
             found["log"] = key_log(products, times).checkpoint()
             found["events"] = loaded.unionByName(with_holders(of_orders, "product_id", t.product, found["log"]))
             deletes = (products.where((F.col("kind") == "request") & F.col("identity").isNotNull())
                        .select("request_id", F.col("identity").alias("product_id"))
                        .join(times.where(F.col("action") == "delete").select("request_id", "at"), "request_id"))
             now = deletes_with_lines(deletes, found["events"], gone).checkpoint()
-            if now.exceptAll(blocked).isEmpty() and blocked.exceptAll(now).isEmpty():
+            refused = blocked.join(deletes, "request_id", "left_semi")  # the others found no product
+            if now.exceptAll(refused).isEmpty() and refused.exceptAll(now).isEmpty():
                 return products
             blocked = now
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from shopfloor.plans import replay
 from shopfloor.plans.load import fresh_warehouse
 from shopfloor.plans.replay import replay_logs
 from shopfloor.plans.tables import read_table, tables_of
@@ -105,3 +106,20 @@ def test_tables_equal_a_simulation(spark, seed):
         assert sorted(map(tuple, read_table(wh, name).collect())) == expected[name], name
     t = tables_of(wh)
     assert t.orderline.join(t.product, t.orderline.product_id == t.product.id, "left_anti").isEmpty()
+
+
+def test_deletes_asked_for_in_vain_need_no_pass_each(spark, monkeypatch):
+    """A product with a line is asked to go eight times, then loses its line and goes."""
+    passes = []
+    found = replay.deletes_with_lines
+    monkeypatch.setattr(replay, "deletes_with_lines", lambda *args: passes.append(1) or found(*args))
+    tables, _ = made_up_logs(1)
+    tables["Orderline"] = [(1, 1, 1)]
+    asked = [(n, START + dt.timedelta(hours=n), "product", "delete", "1", None) for n in range(1, 10)]
+    gone = [(1, START + dt.timedelta(hours=8.5), "delete", 1, 1, None, START)]
+    wh = fresh_warehouse(spark, "replay-test")
+    wh.publish({name: spark.createDataFrame(rows, TABLES[name].schema) for name, rows in tables.items()})
+    replay_logs(wh, spark.createDataFrame(gone, SCHEMAS[ORDERLINE_CHANGES]),
+                spark.createDataFrame([], SCHEMAS[PRICE_UPDATES]), spark.createDataFrame(asked, SCHEMAS[KEY_REQUESTS]))
+    assert sorted(r.id for r in read_table(wh, "Product").collect()) == [2, 3, 4, 5, 6]
+    assert len(passes) <= 3
