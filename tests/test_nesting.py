@@ -41,3 +41,33 @@ def test_order_history_is_one_list_over_all_runs(spark, monkeypatch):
     assert docs[1]["productName"] == "cup }" and docs[2]["order_history"] == []
     assert list(docs[2]) == ["ProductID", "productName", "currentPrice", "availableQuantity", "revenue_summary",
                              "order_history"]
+
+
+def test_buyers_of_a_product_are_one_list_over_all_runs(spark, monkeypatch):
+    monkeypatch.setattr(nesting, "RUN_WIDTH", 2)
+    t = Tables(
+        city=None,
+        customer=spark.createDataFrame([(i, 'An "A"', None if i == 3 else f"B{i}") for i in range(1, 7)],
+                                       "id long, firstName string, lastName string"),
+        product=spark.createDataFrame([(1, "cup }", "1.50"), (2, None, None)],
+                                      "id long, name string, currentPrice string")
+        .withColumn("currentPrice", F.col("currentPrice").cast("decimal(6,2)")),
+        order=spark.createDataFrame([(i, 1 + i % 6) for i in range(1, 13)], "id long, customer_id long"),
+        orderline=spark.createDataFrame([(i, 1, i) for i in range(12, 0, -1)],
+                                        "order_id long, product_id long, quantity int"))
+    buyers = ",".join(f'{{"CustomerID":{i},"CustomerName":' + ("null}" if i == 3 else f'"An \\"A\\" B{i}"}}')
+                      for i in range(1, 7))
+    assert {r.ProductID: r.doc for r in reports.catalog_docs(t).collect()} == {
+        1: f'{{"ProductID":1,"currentPrice":1.50,"productName":"cup }}","customers":[{buyers}]}}',
+        2: '{"ProductID":2,"currentPrice":null,"productName":null,"customers":[]}'}
+
+
+def test_long_documents_are_not_joined_to_their_products(spark):
+    t = Tables(
+        city=None, customer=spark.createDataFrame([], "id long, firstName string, lastName string"),
+        product=spark.createDataFrame([], "id long, name string, currentPrice decimal(6,2), availableQuantity int"),
+        order=spark.createDataFrame([], "id long, customer_id long, datePlaced date, dateShipped date"),
+        orderline=spark.createDataFrame([], "order_id long, product_id long, quantity int"))
+    for docs in (reports.sales_docs(t), reports.catalog_docs(t)):
+        plan = docs._jdf.queryExecution().analyzed().toString()
+        assert "Join" not in plan[:plan.index("Union")]
