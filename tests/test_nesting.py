@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shopfloor.operators import nesting
-from shopfloor.plans import reports
+from shopfloor.plans import reports, runs
 from shopfloor.plans.tables import Tables
 
 
@@ -71,3 +72,21 @@ def test_long_documents_are_not_joined_to_their_products(spark):
     for docs in (reports.sales_docs(t), reports.catalog_docs(t)):
         plan = docs._jdf.queryExecution().analyzed().toString()
         assert "Join" not in plan[:plan.index("Union")]
+
+
+def test_the_sales_report_is_written_alone(spark, monkeypatch, tmp_path):
+    writing, beside = set(), []
+
+    def write(docs, doc, order, path):
+        writing.add(path)
+        time.sleep(0.2)
+        beside.append((path.rsplit("/", 1)[-1], len(writing) - 1))
+        writing.discard(path)
+
+    t = Tables(*[spark.range(1)] * 5)
+    monkeypatch.setattr(runs, "write_ndjson", write)
+    monkeypatch.setattr(runs, "report_docs", lambda t, name: None)
+    monkeypatch.setattr(runs, "pending_docs", lambda t: None)
+    runs.export_reports(t, str(tmp_path / "out"))
+    assert sorted(name for name, _ in beside) == ["cust", "custom1", "custom2", "prod"]
+    assert dict(beside)["custom2"] == 0
